@@ -24,6 +24,7 @@ from dabba.functions.expressions import (
     sum_where,
     year_month,
 )
+from dabba.operators.graph import connected_components
 from dabba.operators.ranking import top_n
 from dabba.operators.sequences import day_gaps, day_runs
 from dabba.sources.tables import Tables
@@ -392,3 +393,33 @@ def run_monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def run_city_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return city_summary(t.customers, t.food_orders)
+
+
+def identity_keys(customers: DataFrame) -> DataFrame:
+    """(customer_id, key) links: email trimmed and case-folded, phone without white space."""
+    email = F.lower(F.trim("email"))
+    phone = F.regexp_replace("phone", r"\s+", "")
+    keys = F.array(
+        F.when(email.isNotNull() & (email != ""), F.concat(F.lit("email:"), email)),
+        F.when(phone.isNotNull() & (phone != ""), F.concat(F.lit("phone:"), phone)),
+    )
+    return customers.select("customer_id", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+
+
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
+    """Accounts linked by a shared email or phone, directly or through other accounts.
+
+    Clusters are connected components; cluster_id is the smallest member id.
+    Accounts without a link to another account are left out.
+    """
+    components = connected_components(identity_keys(customers), "customer_id", "key")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        components.join(sizes, "component")
+        .where(F.col("cluster_size") >= 2)
+        .select("customer_id", F.col("component").alias("cluster_id"), "cluster_size")
+    )
+
+
+def run_customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return customer_identity_clusters(Tables(spark, root).customers)
