@@ -423,3 +423,71 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
 def run_customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return customer_identity_clusters(Tables(spark, root).customers)
+
+
+# Score cut points of the RFM segmentation: quintiles of each measure.
+RFM_QUANTILES = [0.2, 0.4, 0.6, 0.8]
+
+
+def _score(value: F.Column, cuts: F.Column, higher_is_better: bool = True) -> F.Column:
+    """1-5 by how many quintile cut points ``value`` exceeds (reversed when lower is better)."""
+    above = sum(F.when(value > cuts[i], F.lit(1)).otherwise(F.lit(0)) for i in range(len(RFM_QUANTILES)))
+    return (F.lit(1) + above) if higher_is_better else (F.lit(5) - above)
+
+
+def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: F.Column | None = None) -> DataFrame:
+    """Recency, frequency and monetary value per ordering customer, scored 1-5 and named.
+
+    recency_days = days from the last order to ``as_of`` (default: midnight
+    after the newest order); frequency = orders of any status; monetary =
+    Delivered spend (0 without).  Scores use quintile cut points from one
+    approximate-percentile aggregate over all customers, so no global sort
+    or single-partition window is needed.
+    """
+    dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    if as_of is None:
+        as_of = F.date_trunc("day", dated.agg(F.max("order_date")).scalar()).cast("timestamp_ntz") + F.make_dt_interval(
+            F.lit(1)
+        )
+    per_customer = (
+        dated.groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.coalesce(sum_where(is_status("status", DELIVERED), "total_amount"), F.lit(0)).alias("monetary"),
+        )
+        .join(_names(customers), "customer_id")
+        .withColumn("recency_days", F.datediff(F.to_date(as_of), F.to_date("_last")))
+    )
+    cuts = per_customer.agg(
+        F.struct(
+            F.percentile_approx("recency_days", RFM_QUANTILES, 10000).alias("r"),
+            F.percentile_approx("frequency", RFM_QUANTILES, 10000).alias("f"),
+            F.percentile_approx(F.col("monetary").cast("double"), RFM_QUANTILES, 10000).alias("m"),
+        )
+    ).scalar()
+    scored = per_customer.select(
+        "customer_id",
+        "name",
+        "recency_days",
+        "frequency",
+        "monetary",
+        _score(F.col("recency_days"), cuts.getField("r"), higher_is_better=False).alias("r_score"),
+        _score(F.col("frequency"), cuts.getField("f")).alias("f_score"),
+        _score(F.col("monetary").cast("double"), cuts.getField("m")).alias("m_score"),
+    )
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (
+        F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit("champions"))
+        .when((r >= 3) & (f >= 4), F.lit("loyal"))
+        .when((r >= 4) & (f <= 2), F.lit("new"))
+        .when((r <= 2) & (f >= 4), F.lit("at_risk"))
+        .when((r <= 2) & (f <= 2), F.lit("hibernating"))
+        .otherwise(F.lit("regular"))
+    )
+    return scored.withColumn("segment", segment)
+
+
+def run_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rfm_segments(t.customers, t.food_orders)
