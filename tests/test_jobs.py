@@ -245,7 +245,10 @@ def test_loader_quarantines_null_repeated_and_mistyped_rows(spark):
     assert clean.schema == CUSTOMERS
     assert sorted(r.customer_id for r in clean.collect()) == [1, 5]
     assert clean.where("customer_id = 1").first().name == " Asha "
-    reasons = sorted((r.customer_id, r.reason) for r in quarantined.collect())
+    reasons = sorted(
+        ((r.customer_id, r.reason) for r in quarantined.collect()),
+        key=lambda pair: (pair[0] is not None, pair[0] or "", pair[1]),
+    )
     assert reasons == [
         (None, "null_key"),
         ("2", "duplicate_key"),
