@@ -269,15 +269,19 @@ def test_load_food_orders_partitions_by_month(spark, odd):
 # Streaming --------------------------------------------------------------------
 
 
-def split_feed(root: str, parts: int) -> list[str]:
-    """The feed split in stored order into ``parts`` Parquet files."""
+def split_feed(root: str, parts: int, arrival_order: bool = False) -> list[str]:
+    """The feed split into ``parts`` Parquet files, in stored order or in order of arrival."""
     feed = pq.read_table(table_path(root, "order_updates"))
+    if arrival_order:
+        feed = feed.sort_by([("received_at", "ascending"), ("update_id", "ascending")])
     folder = tempfile.mkdtemp(prefix="dabba-feed-")
     size = math.ceil(feed.num_rows / parts)
     files = []
     for i in range(parts):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(feed.slice(i * size, size), path)
+        # File streams take files in modification-time order: land them one second apart.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         files.append(path)
     return files
 
@@ -293,7 +297,7 @@ def grow_source(folder: str, files: list[str], upto: int) -> None:
     for f in files[:upto]:
         target = os.path.join(folder, os.path.basename(f))
         if not os.path.exists(target):
-            shutil.copyfile(f, target)
+            shutil.copy2(f, target)
 
 
 def test_ingest_resumes_without_loss_or_duplicates(spark, odd):
@@ -340,7 +344,8 @@ def test_order_state_streams_match_batch(spark, odd):
 
 
 def test_late_events_across_batches_match_whole_feed(spark, odd):
-    files = split_feed(odd, 4)
+    # Files land in the order their events were received, as a feed does.
+    files = split_feed(odd, 4, arrival_order=True)
     source = staged_source(files, 4)
     paths = streams.StreamPaths(scratch())
     streams.divert_late_events(spark, source, paths, max_files_per_trigger=1)
@@ -349,6 +354,42 @@ def test_late_events_across_batches_match_whole_feed(spark, odd):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.select("update_id", "lag_s").collect()))
 
 
+
+def test_late_events_tie_at_batch_edge(spark):
+    # Made-up feed events for the test, in two files landed one after the other.
+    # The second file starts with an event received at the same instant as the
+    # last event of the first, so the two must not see each other.
+    t = dt.datetime
+    def event(update_id, event_time, received_at):
+        return (update_id, 10 + update_id, 1, 1, "Placed", event_time, received_at, Decimal("1.00"), "UPI", "app")
+
+    feed = spark.createDataFrame(
+        [
+            event(1, t(2024, 1, 1, 12, 0), t(2024, 1, 1, 10, 0)),
+            event(2, t(2024, 1, 1, 15, 0), t(2024, 1, 1, 10, 5)),
+            event(3, t(2024, 1, 1, 12, 30), t(2024, 1, 1, 10, 5)),
+            event(4, t(2024, 1, 1, 12, 40), t(2024, 1, 1, 10, 6)),
+        ],
+        ORDER_UPDATES,
+    )
+    folder = scratch()
+    feed.where("update_id <= 2").coalesce(1).write.parquet(f"{folder}/a")
+    feed.where("update_id > 2").coalesce(1).write.parquet(f"{folder}/b")
+    files = [
+        os.path.join(f"{folder}/{part}", name)
+        for part in ("a", "b")
+        for name in sorted(os.listdir(f"{folder}/{part}"))
+        if name.endswith(".parquet")
+    ]
+    source = staged_source(files, 1)
+    paths = streams.StreamPaths(scratch())
+    streams.divert_late_events(spark, source, paths, max_files_per_trigger=1)
+    grow_source(source, files, 2)
+    streams.divert_late_events(spark, source, paths, max_files_per_trigger=1)
+    got = sorted(map(tuple, streams.read_late_events(spark, paths).select("update_id", "lag_s").collect()))
+    whole = streams.late_events(feed, dt.timedelta(hours=2)).select("update_id", "lag_s")
+    assert got == sorted(map(tuple, whole.collect())) == [(4, 8400)]
+
 # Daily tables and the nightly run -----------------------------------------------
 
 
