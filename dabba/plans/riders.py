@@ -114,7 +114,7 @@ def _as_of(as_of: dt.datetime | Column) -> Column:
 def inactive_riders_literal(
     deliveries: DataFrame, riders: DataFrame, as_of: dt.datetime | Column, days: int = 30
 ) -> DataFrame:
-    """The original inactivity report as written.
+    """The legacy inactivity rule, kept so its output can be compared.
 
     It takes the longest delivery duration in minutes, reads it as a number
     of days after 1900-01-01, and compares that date with ``as_of`` minus

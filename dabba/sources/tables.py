@@ -56,3 +56,32 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Every row and column of one table, for exploration.
+
+    Returned lazily: a caller that selects a few columns or filters gets a
+    pruned, pushed-down Parquet scan, not a full read.
+    """
+    return read_table(spark, root, name)
+
+
+def run_scan_customers(spark: SparkSession, root: str) -> DataFrame:
+    return scan(spark, root, "customers")
+
+
+def run_scan_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    return scan(spark, root, "restaurants")
+
+
+def run_scan_food_orders(spark: SparkSession, root: str) -> DataFrame:
+    return scan(spark, root, "food_orders")
+
+
+def run_scan_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return scan(spark, root, "deliveries")
+
+
+def run_scan_riders(spark: SparkSession, root: str) -> DataFrame:
+    return scan(spark, root, "riders")
