@@ -15,9 +15,12 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     connected to it).  Each round, every key takes the smallest label of its
     nodes and every node the smallest label of its keys.  Both steps are
     group-bys with a map-side partial aggregate, so a key shared by a third
-    of the nodes is no hotter than any other.  Rounds repeat until no label
-    changes; each round's labels are checkpointed to cut the lineage.
-    Returns (node, component).
+    of the nodes is no hotter than any other.  Labels are always node ids of
+    the same component, so each round then also lets every node take the
+    label of its label (pointer jumping): a long chain of accounts converges
+    in a number of rounds that grows with the logarithm of its length rather
+    than with the length.  Rounds repeat until no label changes; each
+    round's labels are checkpointed to cut the lineage.  Returns (node, component).
     """
     shared_dir(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
@@ -25,15 +28,22 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     while True:
         key_labels = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("key_label"))
         proposed = links.join(key_labels, "k").groupBy("n").agg(F.min("key_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select(
-                "n",
-                F.least("label", F.coalesce("proposed", "label")).alias("_new"),
-                F.col("label").alias("_old"),
-            )
-            .checkpoint()
+        stepped = labels.join(proposed, "n", "left").select(
+            "n",
+            F.least("label", F.coalesce("proposed", "label")).alias("_new"),
+            F.col("label").alias("_old"),
         )
+        # Pointer jumping: the label of a node's new label, itself a node.
+        jumped = stepped.join(
+            stepped.select(F.col("n").alias("_target"), F.col("_new").alias("_target_label")),
+            F.col("_new") == F.col("_target"),
+            "left",
+        )
+        updated = jumped.select(
+            "n",
+            F.least("_new", F.coalesce("_target_label", "_new")).alias("_new"),
+            "_old",
+        ).checkpoint()
         changed = updated.where(F.col("_new") != F.col("_old")).limit(1).count()
         labels = updated.select("n", F.col("_new").alias("label"))
         if changed == 0:

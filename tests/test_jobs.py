@@ -105,6 +105,19 @@ def test_identity_clusters_on_built_rows(spark):
     assert got[4] == (1, 5)
 
 
+def test_connected_components_of_a_long_chain(spark):
+    from dabba.operators.graph import connected_components
+
+    # A chain of 300 nodes, each sharing one key with the next, stored in
+    # shuffled order, plus a separate pair.
+    pairs = [(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)]
+    pairs += [(1000, "solo"), (1001, "solo")]
+    random.Random(11).shuffle(pairs)
+    edges = spark.createDataFrame(pairs, "n long, k string")
+    got = {r.n: r.component for r in connected_components(edges, "n", "k").collect()}
+    assert got == {**{i: 0 for i in range(300)}, 1000: 1000, 1001: 1000}
+
+
 def test_identity_clusters_on_table(spark, sf001):
     t = Tables(spark, sf001)
     rows = [(r.customer_id, r.email, r.phone) for r in t.customers.select("customer_id", "email", "phone").collect()]
