@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from dabba.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Days whose sketch estimate is below this get an exact count instead.  With
-# a 1% standard error a day of fewer than 100 customers never estimates
-# above it, so every small day is exact.
+# Size of the distinct-count sketch (HyperLogLog with 2**14 buckets): about
+# 0.8% relative standard error, so a 5% error is over six standard errors.
+DISTINCT_LG_K = 14
+# Days whose sketch estimate is below this get an exact count instead.  A
+# day of fewer than 100 customers never estimates anywhere near it, so
+# every small day is exact.
 EXACT_BELOW = 400
 # Accuracy of the quantile sketch: ranks are off by at most n / 10000.
 QUANTILE_ACCURACY = 10000
@@ -20,15 +21,17 @@ QUANTILE_ACCURACY = 10000
 def approx_daily_active_customers(orders: DataFrame) -> DataFrame:
     """Approximate distinct ordering customers per day, exact on small days.
 
-    The sketch aggregate shuffles one small buffer per day and task.  Only
-    rows of days whose estimate is small are counted exactly; that day list
-    is bounded by the calendar, so it is broadcast.
+    The HyperLogLog sketch aggregate keeps one compact binary buffer per day
+    and task (sparse while a day is small) and merges them after the
+    shuffle, so only sketches cross the network.  Only rows of days whose
+    estimate is small are counted exactly; that day list is bounded by the
+    calendar, so it is broadcast.
     """
     rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         F.to_date("order_date").alias("order_day"), "customer_id"
     )
     estimates = rows.groupBy("order_day").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_K)).alias("_estimate"),
         F.count(F.lit(1)).alias("orders"),
     )
     small_days = estimates.where(F.col("_estimate") < EXACT_BELOW).select("order_day")
