@@ -326,6 +326,31 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, odd):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_ingest_with_the_recommended_state_store(spark, odd):
+    from dabba.session import RECOMMENDED_CONF
+
+    keys = [k for k in RECOMMENDED_CONF if k.startswith("spark.sql.streaming.stateStore.")]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, RECOMMENDED_CONF[k])
+    try:
+        files = split_feed(odd, 3, arrival_order=True)
+        source = staged_source(files, 1)
+        paths = streams.StreamPaths(scratch())
+        streams.ingest_order_updates(spark, source, paths, max_files_per_trigger=1)
+        grow_source(source, files, 3)
+        streams.ingest_order_updates(spark, source, paths, max_files_per_trigger=1)
+        got = streams.read_clean_feed(spark, paths)
+        expected = clean_feed(Tables(spark, odd).order_updates)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def test_ingest_quarantines_unknown_status(spark):
     # Made-up feed rows for the test: one unknown status and a padded, upper-case one.
     t0 = dt.datetime(2024, 11, 1, 10)
