@@ -20,11 +20,17 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     label of its label (pointer jumping): a long chain of accounts converges
     in a number of rounds that grows with the logarithm of its length rather
     than with the length.  Rounds repeat until no label changes; each
-    round's labels are checkpointed to cut the lineage.  Returns (node, component).
+    round's labels are checkpointed to cut the lineage.  Nodes without a
+    shared key are their own component.  Returns (node, component).
     """
     shared_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    all_links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    # A key held by one node links nothing.  Most keys (an email, a phone)
+    # belong to one account, so the rounds run only on the nodes of shared
+    # keys; the count per key is a partial aggregate, hot keys included.
+    shared = all_links.groupBy("k").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2).select("k")
+    links = all_links.join(shared, "k").checkpoint()
+    labels = links.select("n").distinct().withColumn("label", F.col("n"))
     while True:
         key_labels = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("key_label"))
         proposed = links.join(key_labels, "k").groupBy("n").agg(F.min("key_label").alias("proposed"))
@@ -47,4 +53,7 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
         changed = updated.where(F.col("_new") != F.col("_old")).limit(1).count()
         labels = updated.select("n", F.col("_new").alias("label"))
         if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+            nodes = all_links.select("n").distinct()
+            return nodes.join(labels, "n", "left").select(
+                F.col("n").alias(node), F.coalesce("label", "n").alias("component")
+            )

@@ -109,13 +109,13 @@ def test_connected_components_of_a_long_chain(spark):
     from dabba.operators.graph import connected_components
 
     # A chain of 300 nodes, each sharing one key with the next, stored in
-    # shuffled order, plus a separate pair.
+    # shuffled order, plus a separate pair and a node whose key is its own.
     pairs = [(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)]
-    pairs += [(1000, "solo"), (1001, "solo")]
+    pairs += [(1000, "solo"), (1001, "solo"), (2000, "alone")]
     random.Random(11).shuffle(pairs)
     edges = spark.createDataFrame(pairs, "n long, k string")
     got = {r.n: r.component for r in connected_components(edges, "n", "k").collect()}
-    assert got == {**{i: 0 for i in range(300)}, 1000: 1000, 1001: 1000}
+    assert got == {**{i: 0 for i in range(300)}, 1000: 1000, 1001: 1000, 2000: 2000}
 
 
 def test_identity_clusters_on_table(spark, sf001):
