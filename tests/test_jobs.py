@@ -381,6 +381,22 @@ def test_order_state_streams_match_batch(spark, odd):
     )
 
 
+def test_compacted_order_state_matches_batch(spark, odd):
+    from dabba.streaming.feed import latest_status, order_state_aggregates
+
+    files = split_feed(odd, 4, arrival_order=True)
+    source = staged_source(files, 2)
+    paths = streams.StreamPaths(scratch())
+    streams.track_order_state(spark, source, paths, max_files_per_trigger=1)
+    assert streams.compact_changelog(spark, paths.output("order_state"), ["order_id"]) == 1
+    grow_source(source, files, 4)
+    streams.track_order_state(spark, source, paths, max_files_per_trigger=1)
+    batch = clean_feed(Tables(spark, odd).order_updates).groupBy("order_id").agg(*order_state_aggregates())
+    assert sorted(map(tuple, latest_status(streams.read_order_state(spark, paths)).collect())) == sorted(
+        map(tuple, latest_status(batch).collect())
+    )
+
+
 def test_late_events_across_batches_match_whole_feed(spark, odd):
     # Files land in the order their events were received, as a feed does.
     files = split_feed(odd, 4, arrival_order=True)
