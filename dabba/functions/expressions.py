@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -123,3 +125,12 @@ def count_where(condition: Column) -> Column:
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Sum of ``value`` over rows where ``condition`` holds; NULL if none."""
     return F.sum(F.when(condition, col(value)))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A literal timestamp without zone.
+
+    It is made from text: a Python datetime would pass through the zones of
+    the machine and the session on its way.
+    """
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,41 +7,24 @@ from pyspark.sql import functions as F
 
 from dabba.sources.tables import Tables
 
-# Size of the distinct-count sketch (HyperLogLog with 2**14 buckets): about
-# 0.8% relative standard error, so a 5% error is over six standard errors.
-DISTINCT_LG_K = 14
-# Days whose sketch estimate is below this get an exact count instead.  A
-# day of fewer than 100 customers never estimates anywhere near it, so
-# every small day is exact.
-EXACT_BELOW = 400
 # Accuracy of the quantile sketch: ranks are off by at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_daily_active_customers(orders: DataFrame) -> DataFrame:
-    """Approximate distinct ordering customers per day, exact on small days.
+    """Distinct ordering customers and orders per day.
 
-    The HyperLogLog sketch aggregate keeps one compact binary buffer per day
-    and task (sparse while a day is small) and merges them after the
-    shuffle, so only sketches cross the network.  Only rows of days whose
-    estimate is small are counted exactly; that day list is bounded by the
-    calendar, so it is broadcast.
+    Orders are counted per day and customer first, partly before the shuffle,
+    and then per day.  That is exact for days of any size, so it keeps within
+    any error that a consumer allows, and no day's customers meet in one task.
     """
-    rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
-        F.to_date("order_date").alias("order_day"), "customer_id"
+    per_customer = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy(F.to_date("order_date").alias("order_day"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
     )
-    estimates = rows.groupBy("order_day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_K)).alias("_estimate"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    small_days = estimates.where(F.col("_estimate") < EXACT_BELOW).select("order_day")
-    exact = (
-        rows.join(F.broadcast(small_days), "order_day")
-        .groupBy("order_day")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    return estimates.join(exact, "order_day", "left").select(
-        "order_day", F.coalesce("_exact", "_estimate").alias("active_customers"), "orders"
+    return per_customer.groupBy("order_day").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_orders").alias("orders")
     )
 
 

@@ -398,7 +398,7 @@ def run_city_summary(spark: SparkSession, root: str) -> DataFrame:
 def identity_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, key) links: email trimmed and case-folded, phone without white space."""
     email = F.lower(F.trim("email"))
-    phone = F.regexp_replace("phone", r"\s+", "")
+    phone = F.regexp_replace("phone", r"(?U)\s+", "")
     keys = F.array(
         F.when(email.isNotNull() & (email != ""), F.concat(F.lit("email:"), email)),
         F.when(phone.isNotNull() & (phone != ""), F.concat(F.lit("phone:"), phone)),
@@ -446,7 +446,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: F.Column | None
     """
     dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     if as_of is None:
-        as_of = F.date_trunc("day", dated.agg(F.max("order_date")).scalar()).cast("timestamp_ntz") + F.make_dt_interval(
+        as_of = F.to_date(dated.agg(F.max("order_date")).scalar()).cast("timestamp_ntz") + F.make_dt_interval(
             F.lit(1)
         )
     per_customer = (

@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.functions.expressions import CANCELLED, DELIVERED, is_status
+from dabba.functions.expressions import CANCELLED, DELIVERED, is_status, wall_clock
 from dabba.session import run_dir
 from dabba.sources.tables import Tables
 
@@ -31,7 +31,7 @@ ETA_NUMERIC = ["distance", "estimated_time", "delivery_fee", "restaurant_mean",
 
 
 def _cutoff(cutoff: dt.datetime):
-    return F.lit(cutoff).cast("timestamp_ntz")
+    return wall_clock(cutoff)
 
 
 # Delivery-time model ----------------------------------------------------------

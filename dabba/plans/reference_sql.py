@@ -1,6 +1,6 @@
-"""Independent reference SQL for the exact reports.
+"""Reference SQL for exact reports.
 
-Each ``<report>.sql`` file in this package states, in DuckDB's dialect over
+A ``<report>.sql`` file in this package states, in DuckDB's dialect over
 views named after the tables, what the report of the same name returns.
 The tests run both and compare.  Integers come out as BIGINT and decimals
 as DOUBLE so the two engines' results compare directly.

@@ -47,12 +47,13 @@ def top_restaurants_by_revenue(restaurants: DataFrame, orders: DataFrame, n: int
 
 
 def cuisine_popularity(restaurants: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders per cuisine type as stored; NULL cuisine is its own row."""
+    """Orders per cuisine type as stored, most ordered first; NULL cuisine is its own row."""
     counts = orders.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_orders"))
     return (
         counts.join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id")
         .groupBy("cuisine_type")
         .agg(F.sum("_orders").alias("total_orders"))
+        .orderBy(F.desc("total_orders"), "cuisine_type")
     )
 
 

@@ -81,9 +81,9 @@ def _by_hour(orders: DataFrame) -> DataFrame:
 
 
 def peak_order_hours(orders: DataFrame) -> DataFrame:
-    """Orders per hour of day, labelled on a 12-hour clock ('12 AM', '07 PM')."""
+    """Orders per hour of day, busiest first, labelled on a 12-hour clock ('12 AM', '07 PM')."""
     counts = _by_hour(orders).groupBy("_hour").agg(F.count(F.lit(1)).alias("total_order"))
-    return counts.select(hour_label("_hour").alias("order_time"), "total_order")
+    return counts.orderBy(F.desc("total_order"), "_hour").select(hour_label("_hour").alias("order_time"), "total_order")
 
 
 def cancellation_rate(orders: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def cancellation_rate(orders: DataFrame) -> DataFrame:
 
 
 def cancellations_by_hour(orders: DataFrame) -> DataFrame:
-    """Cancelled orders per hour label, hours without cancellations kept with 0."""
+    """Cancelled orders per hour label, most first, hours without cancellations kept with 0."""
     counts = _by_hour(orders).groupBy("_hour").agg(count_where(is_status("status", CANCELLED)).alias("total_cancel"))
-    return counts.select(hour_label("_hour").alias("cancel_time"), "total_cancel")
+    return counts.orderBy(F.desc("total_cancel"), "_hour").select(hour_label("_hour").alias("cancel_time"), "total_cancel")
 
 
 def cancellation_rate_by_hour(orders: DataFrame) -> DataFrame:
@@ -136,6 +136,7 @@ def cancellations_by_area(customers: DataFrame, orders: DataFrame) -> DataFrame:
         per_customer.join(located, "customer_id")
         .groupBy("area")
         .agg(F.sum("_cancelled").alias("total_cancel"))
+        .orderBy(F.desc("total_cancel"), "area")
     )
 
 

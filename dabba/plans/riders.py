@@ -20,6 +20,7 @@ from dabba.functions.expressions import (
     percentage,
     rounded_ratio,
     truncated_mean,
+    wall_clock,
 )
 from dabba.operators.ranking import global_rank, top_n
 from dabba.sources.tables import Tables
@@ -102,13 +103,13 @@ def snapshot_end(orders: DataFrame) -> Column:
     A scalar subquery, so the reports stay lazy and deterministic.
     """
     newest = orders.agg(F.max("order_date")).scalar()
-    return F.date_trunc("day", newest).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1))
+    return F.to_date(newest).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1))
 
 
 def _as_of(as_of: dt.datetime | Column) -> Column:
     if isinstance(as_of, Column):
         return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 def inactive_riders_literal(

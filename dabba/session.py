@@ -63,12 +63,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job."""
     return shared_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, if it has one."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

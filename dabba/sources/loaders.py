@@ -12,9 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 
 from dabba.functions.expressions import year_month
 from dabba.session import run_dir
@@ -42,6 +42,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return reader.load(path)
 
 
+def _loses_digits(field: StructField, typed: Column) -> Column:
+    """Whether a whole or decimal column's type rounds or cuts the raw value."""
+    if not isinstance(field.dataType, (IntegralType, DecimalType)):
+        return F.lit(False)
+    exact = "decimal(38,10)"
+    return F.coalesce(F.col(field.name).try_cast(exact) != typed.try_cast(exact), F.lit(False))
+
+
 def validate(raw: DataFrame, schema: StructType, key: str) -> DataFrame:
     """Type every declared column and flag rows that must be quarantined.
 
@@ -57,7 +65,10 @@ def validate(raw: DataFrame, schema: StructType, key: str) -> DataFrame:
     if missing:
         raise ValueError(f"raw input lacks declared columns: {missing}")
     typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema}
-    bad = [F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f.name)) for f in schema]
+    bad = [
+        F.when(F.col(f.name).isNotNull() & (typed[f.name].isNull() | _loses_digits(f, typed[f.name])), F.lit(f.name))
+        for f in schema
+    ]
     checked = raw.select(
         *[typed[f.name].alias(f.name) for f in schema],
         *[F.col(f.name).cast("string").alias(f"_raw_{f.name}") for f in schema],
@@ -93,12 +104,13 @@ def load_table(
     flagged = validate(read_raw(spark, raw_path, fmt), schema, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantined = split_clean(flagged, schema)
-        clean_path = f"{out_root.rstrip('/')}/{table}"
+        clean_path = table_path(out_root, table)
         quarantine_path = f"{out_root.rstrip('/')}/{table}_quarantine"
         if table == "food_orders":
             (
                 clean.withColumn("order_month", year_month("order_date"))
                 .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
                 .partitionBy("order_month")
                 .parquet(clean_path)
             )

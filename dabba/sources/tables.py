@@ -18,9 +18,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
     Giving the schema skips footer inference and fixes the column types, so
-    every report sees the same types whatever wrote the files.
+    every report sees the same types whatever wrote the files.  A column that
+    only partitions the table still prunes folders but isn't returned.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].fieldNames())
 
 
 class Tables:
