@@ -2,9 +2,8 @@
 
 Both split by time at a cutoff: training rows come strictly before it and
 scored rows on or after it, so no later information leaks into training.
-Per-entity history features (restaurant and rider speed, customer
-cancellation share) are computed from the training rows only and joined
-on their ids.
+What a row knows of its restaurant's and rider's speed, or of its customer's
+cancellations, comes from earlier days alone.
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.expressions import CANCELLED, DELIVERED, is_status, wall_clock
-from dabba.session import run_dir
-from dabba.sources.tables import Tables
+from dabba.session import run_dir, shared_dir
+from dabba.sources.tables import Tables, table_path
 
 # Training cutoff of both models: the feed period starts here.
 DEFAULT_CUTOFF = dt.datetime(2024, 11, 1)
@@ -30,10 +29,6 @@ DEFAULT_CUTOFF = dt.datetime(2024, 11, 1)
 ETA_NUMERIC = ["distance", "estimated_time", "delivery_fee", "restaurant_mean", "rider_mean"]
 
 
-def _cutoff(cutoff: dt.datetime):
-    return wall_clock(cutoff)
-
-
 # Delivery-time model ----------------------------------------------------------
 
 
@@ -48,21 +43,37 @@ def eta_rows(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _mean_time_by(train: DataFrame, key: str, name: str) -> DataFrame:
-    return train.groupBy(key).agg(F.avg("delivery_time").alias(name))
-
+def _earlier_days(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """(key, day) with how often ``value`` was known on the key's earlier days, and its mean.
 
-def _eta_features(rows: DataFrame, train: DataFrame) -> DataFrame:
-    with_history = rows.join(_mean_time_by(train, "restaurant_id", "restaurant_mean"), "restaurant_id", "left").join(
-        _mean_time_by(train, "delivery_person_id", "rider_mean"), "delivery_person_id", "left"
+    Rows are added up per day first, so that even the busiest restaurant has
+    one short row a day to run through.
+    """
+    by_day = rows.where(F.col(key).isNotNull()).groupBy(key, "day").agg(
+        F.count(value).alias("_n"), F.sum(F.col(value).cast("double")).alias("_sum")
     )
-    return with_history.select(
-        "delivery_id",
-        F.col("delivery_time").cast("double").alias("label"),
-        "hour",
-        "weekday",
-        "vehicle",
-        *[F.col(c).cast("double").alias(c) for c in ETA_NUMERIC],
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known, total = F.coalesce(F.sum("_n").over(before), F.lit(0)), F.sum("_sum").over(before)
+    return by_day.select(key, "day", known.cast("double").alias(f"{name}_n"), F.try_divide(total, known).alias(name))
+
+
+def _eta_features(rows: DataFrame) -> DataFrame:
+    """Features of every row; its restaurant's and rider's mean times come from earlier days only."""
+    rows = rows.withColumn("day", F.to_date("order_date"))
+    restaurant = _earlier_days(rows, "restaurant_id", "delivery_time", "restaurant_mean")
+    rider = _earlier_days(rows, "delivery_person_id", "delivery_time", "rider_mean")
+    return (
+        rows.join(restaurant, ["restaurant_id", "day"], "left")
+        .join(rider, ["delivery_person_id", "day"], "left")
+        .select(
+            "delivery_id",
+            "order_date",
+            F.col("delivery_time").cast("double").alias("label"),
+            "hour",
+            "weekday",
+            "vehicle",
+            *[F.col(c).cast("double").alias(c) for c in ETA_NUMERIC],
+        )
     )
 
 
@@ -86,13 +97,12 @@ def delivery_eta_model(
     Returns (delivery_id, predicted_time); with ``model_path`` the fitted
     pipeline and its cutoff are saved there.
     """
-    rows = eta_rows(orders, deliveries)
-    train = rows.where(F.col("delivery_time").isNotNull() & (F.col("order_date") < _cutoff(cutoff)))
-    score = rows.where(F.col("order_date") >= _cutoff(cutoff))
-    model = eta_pipeline().fit(_eta_features(train, train))
+    shared_dir(orders.sparkSession)
+    rows = _eta_features(eta_rows(orders, deliveries)).checkpoint()
+    model = eta_pipeline().fit(rows.where(F.col("label").isNotNull() & (F.col("order_date") < wall_clock(cutoff))))
     if model_path:
         save_model(model, model_path, cutoff)
-    predicted = model.transform(_eta_features(score, train))
+    predicted = model.transform(rows.where(F.col("order_date") >= wall_clock(cutoff)))
     return predicted.select("delivery_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_time"))
 
 
@@ -107,14 +117,17 @@ def save_model(model: PipelineModel, path: str, cutoff: dt.datetime) -> None:
 
 # Cancellation-risk model ------------------------------------------------------
 
-CANCEL_NUMERIC = ["log_amount", "rating", "prior_orders", "prior_cancel_share"]
+QUOTED = ["quoted_minutes", "kitchen_queue", "riders_nearby", "payment_retries"]
+CANCEL_NUMERIC = ["log_amount", "rating", "cancel_share_n", "cancel_share", *QUOTED]
 
 
-def _cancel_rows(customers: DataFrame, restaurants: DataFrame, orders: DataFrame) -> DataFrame:
-    return (
+def _cancel_rows(customers: DataFrame, restaurants: DataFrame, orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Features of every dated order; a customer's record comes from earlier days only."""
+    rows = (
         orders.where(F.col("order_date").isNotNull())
         .join(restaurants.select("restaurant_id", "rating", "cuisine_type"), "restaurant_id", "left")
         .join(customers.select("customer_id").withColumn("_known", F.lit(1)), "customer_id", "left")
+        .join(quotes.select("order_id", *QUOTED), "order_id", "left")
         .select(
             "order_id",
             "customer_id",
@@ -128,30 +141,12 @@ def _cancel_rows(customers: DataFrame, restaurants: DataFrame, orders: DataFrame
             F.hour("order_date").cast("string").alias("hour"),
             F.dayofweek("order_date").cast("string").alias("weekday"),
             F.coalesce("_known", F.lit(0)).cast("double").alias("known_customer"),
+            F.to_date("order_date").alias("day"),
+            F.when(F.col("status").isNotNull(), is_status("status", CANCELLED).cast("double")).alias("known_label"),
+            *[F.col(name).cast("double").alias(name) for name in QUOTED],
         )
     )
-
-
-def _customer_history(train: DataFrame) -> DataFrame:
-    """Per customer: training orders and their cancelled count."""
-    return train.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_cancelled")
-    )
-
-
-def _with_history(rows: DataFrame, history: DataFrame, leave_out_own: bool) -> DataFrame:
-    """Attach prior_orders and prior_cancel_share.
-
-    Training rows leave their own order out of their history, so the model
-    sees history the way it will at scoring time, where the scored order is
-    never part of it.
-    """
-    joined = rows.join(history, "customer_id", "left")
-    n = F.coalesce("_n", F.lit(0)) - (F.lit(1) if leave_out_own else F.lit(0))
-    cancelled = F.coalesce("_cancelled", F.lit(0.0)) - (F.col("label") if leave_out_own else F.lit(0.0))
-    return joined.withColumn("prior_orders", F.when(F.col("customer_id").isNotNull(), n).cast("double")).withColumn(
-        "prior_cancel_share", F.when(n > 0, cancelled / n)
-    )
+    return rows.join(_earlier_days(rows, "customer_id", "known_label", "cancel_share"), ["customer_id", "day"], "left")
 
 
 def cancel_pipeline() -> Pipeline:
@@ -167,7 +162,7 @@ def cancel_pipeline() -> Pipeline:
             VectorAssembler(
                 inputCols=[*imputed, "known_customer", *[f"{c}_oh" for c in categorical]], outputCol="features"
             ),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
 
@@ -176,6 +171,7 @@ def cancellation_risk_model(
     customers: DataFrame,
     restaurants: DataFrame,
     orders: DataFrame,
+    quotes: DataFrame,
     cutoff: dt.datetime = DEFAULT_CUTOFF,
     model_path: str | None = None,
 ) -> DataFrame:
@@ -184,13 +180,12 @@ def cancellation_risk_model(
     Training uses orders with a status; every later order with a date is
     scored.  Returns (order_id, cancel_probability).
     """
-    rows = _cancel_rows(customers, restaurants, orders)
-    train = rows.where(F.col("status").isNotNull() & (F.col("order_date") < _cutoff(cutoff)))
-    history = _customer_history(train)
-    model = cancel_pipeline().fit(_with_history(train, history, leave_out_own=True))
+    shared_dir(orders.sparkSession)
+    rows = _cancel_rows(customers, restaurants, orders, quotes).checkpoint()
+    model = cancel_pipeline().fit(rows.where(F.col("status").isNotNull() & (F.col("order_date") < wall_clock(cutoff))))
     if model_path:
         save_model(model, model_path, cutoff)
-    scored = model.transform(_with_history(rows.where(F.col("order_date") >= _cutoff(cutoff)), history, False))
+    scored = model.transform(rows.where(F.col("order_date") >= wall_clock(cutoff)))
     return scored.select("order_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
@@ -205,6 +200,8 @@ def run_delivery_eta_model(spark: SparkSession, root: str) -> DataFrame:
 def run_cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = run_dir(spark, "cancellation_risk_model")
-    scores = cancellation_risk_model(t.customers, t.restaurants, t.food_orders, model_path=out)
+    scores = cancellation_risk_model(
+        t.customers, t.restaurants, t.food_orders, spark.read.parquet(table_path(root, "order_quotes")), model_path=out
+    )
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")

@@ -207,9 +207,21 @@ def test_eta_model_beats_stored_estimate(spark, sf001):
     assert predictions.count() == expected_rows
 
 
+def test_later_delivery_times_leave_earlier_features_alone(spark, sf001):
+    t = Tables(spark, sf001)
+    rows = models.eta_rows(t.food_orders, t.deliveries)
+    later = F.col("order_date") >= F.lit("2024-06-01").cast("timestamp_ntz")
+    changed = rows.withColumn("delivery_time", F.when(later, 999).otherwise(F.col("delivery_time")))
+    before, after = (
+        {tuple(row) for row in models._eta_features(data).where(~later).collect()} for data in (rows, changed)
+    )
+    assert before == after
+
+
 def test_cancellation_model_beats_base_rate(spark, sf001):
     t = Tables(spark, sf001)
-    scores = models.cancellation_risk_model(t.customers, t.restaurants, t.food_orders)
+    quotes = spark.read.parquet(table_path(sf001, "order_quotes"))
+    scores = models.cancellation_risk_model(t.customers, t.restaurants, t.food_orders, quotes)
     held_out = scores.join(t.food_orders.where(F.col("status").isNotNull()), "order_id").select(
         "cancel_probability", (F.col("status") == "Cancelled").cast("double").alias("y")
     )
@@ -223,11 +235,8 @@ def test_cancellation_model_beats_base_rate(spark, sf001):
     model_loss = -(pdf["y"] * p.map(math.log) + (1 - pdf["y"]) * (1 - p).map(math.log)).mean()
     base_loss = -(pdf["y"] * math.log(train_rate) + (1 - pdf["y"]) * math.log(1 - train_rate)).mean()
     assert 0 <= pdf["cancel_probability"].min() and pdf["cancel_probability"].max() <= 1
-    # The tables' cancellations do not depend on any column, so the model
-    # must stay calibrated: no worse than the training base rate by more
-    # than 1% log loss, with a mean probability near the observed rate.
-    assert model_loss <= base_loss * 1.01
-    assert abs(pdf["cancel_probability"].mean() - pdf["y"].mean()) < 0.02
+    assert model_loss < 0.98 * base_loss
+    assert abs(pdf["cancel_probability"].mean() - pdf["y"].mean()) < 0.03
 
 
 # Load jobs --------------------------------------------------------------------
