@@ -417,6 +417,28 @@ def test_late_events_across_batches_match_whole_feed(spark, odd):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.select("update_id", "lag_s").collect()))
 
 
+def test_late_events_of_files_that_overlap_in_time(spark, odd):
+    whole = Tables(spark, odd).order_updates.dropDuplicates(["update_id"])
+    feed = whole.select("update_id", "event_time", "received_at").toPandas()
+    folder = scratch()
+    files = []
+    # The odd ids land first; both files cover the whole time.
+    for part in (1, 0):
+        whole.where(F.col("update_id") % 2 == part).coalesce(1).write.parquet(f"{folder}/{part}")
+        files += [f"{folder}/{part}/{name}" for name in os.listdir(f"{folder}/{part}") if name.endswith(".parquet")]
+    paths = streams.StreamPaths(scratch())
+    streams.divert_late_events(spark, staged_source(files, 2), paths, max_files_per_trigger=1)
+    got = {(row.update_id, row.lag_s) for row in streams.read_late_events(spark, paths).collect()}
+    expected, newest, waiting = set(), None, []
+    for row in feed.dropna(subset=["received_at"]).sort_values("received_at").itertuples():
+        if waiting and waiting[0][0] < row.received_at:
+            newest = max([time for _, time in waiting if not pd.isna(time)] + ([newest] if newest else []), default=None)
+            waiting = []
+        waiting.append((row.received_at, row.event_time))
+        if newest and not pd.isna(row.event_time) and newest - row.event_time > pd.Timedelta(hours=2):
+            expected.add((row.update_id, int((newest - row.event_time).total_seconds())))
+    assert len(expected) > 3 and got == expected
+
 
 def test_late_events_tie_at_batch_edge(spark):
     # Made-up feed events for the test, in two files landed one after the other.
