@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by weighted fair queueing."""
+"""Mixing sources to target weights: each gives shuffled documents up to its target."""
 
 from __future__ import annotations
 
@@ -13,9 +13,12 @@ from dabba.session import shared_dir
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_COPIES = 2
-# Running totals are taken within slices first and then over the slices, so
-# that neither a source nor the whole mix has to pass through one task.
+# Documents are summed by slices of the shuffle first and then over the slices,
+# so that no source has to pass through one task.
 SLICES = 4096
+SLICE_SHIFT = 52
+# So many documents of a source are gone through one by one at a time.
+CLOSING_DOCS = 1000
 MAX_SOURCES = 100_000
 
 
@@ -45,71 +48,95 @@ def plan_targets(
     return targets
 
 
-def _running(sums: DataFrame, slice_name: str, by: Sequence[str] = ()) -> DataFrame:
-    """The total before each slice, from one row for each slice (of each source)."""
-    before = Window.partitionBy(*by).orderBy(slice_name).rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(*by, slice_name, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+def _close(queue: DataFrame, open_sources: DataFrame) -> DataFrame:
+    """Carry each source on past the place where its room runs out.
+
+    Documents that still fit are summed by slice.  Slices that fit as a whole
+    need no closer look; the next ones, of CLOSING_DOCS documents or little
+    more, are gone through in order.
+    """
+    known = F.broadcast(open_sources.select("of", "room", "next", "limits"))
+    fitting = queue.join(known, F.col("source").eqNullSafe(F.col("of"))).where("slice >= next and size between 1 and room")
+    by = Window.partitionBy("of").orderBy("slice")
+    earlier = F.coalesce(F.sum("docs").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    full = (
+        fitting.groupBy("of", "slice", "room").agg(F.sum("size").alias("total"), F.count("*").alias("docs"))
+        .withColumn("reached", F.sum("total").over(by)).where("reached > room")
+        .withColumn("earlier", earlier).where(F.col("earlier") < CLOSING_DOCS)
+        .groupBy(F.col("of").alias("full")).agg(
+            F.min("slice").alias("first"), F.max("slice").alias("last"), F.min(F.col("reached") - F.col("total")).alias("before")
+        )
+    )
+
+    def step(state: Column, doc: Column) -> Column:
+        room, limits = state["room"], state["limits"]
+        passed = F.struct(doc["shuffle"].alias("shuffle"), doc["number"].alias("number"), room.alias("limit"))
+        return (
+            F.when(doc["size"] <= room, F.struct((room - doc["size"]).alias("room"), limits.alias("limits")))
+            .when(doc["size"] > F.element_at(limits, -1)["limit"], state)
+            .otherwise(F.struct(room.alias("room"), F.array_append(limits, passed).alias("limits")))
+        )
+
+    closed = (
+        fitting.join(F.broadcast(full), F.col("of").eqNullSafe(F.col("full"))).where("slice between first and last")
+        .groupBy("full", "last", (F.col("room") - F.col("before")).alias("left"), "limits")
+        .agg(F.array_sort(F.collect_list(F.struct("shuffle", "number", "size"))).alias("docs"))
+        .select("full", "last", F.aggregate("docs", F.struct(F.col("left").alias("room"), "limits"), step).alias("now"))
+    )
+    after = F.col("last") + 1
+    later = F.array_append("now.limits", _limit_from(after, F.col("now.room")))
+    return open_sources.join(closed, F.col("of").eqNullSafe(F.col("full")), "left").select(
+        "of", "source_size", "target", "whole",
+        F.coalesce("now.room", "room").alias("room"),
+        F.coalesce(after, F.lit(SLICES)).alias("next"),
+        F.coalesce(F.when(after < SLICES, later), "now.limits", "limits").alias("limits"),
+    )
+
+
+def _limit_from(at: Column, limit: Column) -> Column:
+    """From the start of a slice on, documents of up to ``limit`` words are taken."""
+    start = F.shiftleft((at - SLICES // 2).cast("long"), SLICE_SHIFT)
+    return F.struct(start.alias("shuffle"), F.lit(-1).cast("long").alias("number"), limit.alias("limit"))
 
 
 def mix_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """Add source_size, target and copies to rows with source, size and shuffle.
+    """Add source_size, target and copies to rows with source, size, shuffle and number.
 
     Within its source a document's place is its ``shuffle`` number, a random
-    long; all come once before any comes again.  Documents longer than a
-    hundredth of their source's target, found in small sources only, come
-    after the others by length, lest one of them spoil the source's share.  A
-    document's virtual finish time is
-    the source's words up to its end, divided by the source's target.  The mix
-    takes documents by finish time until their words reach the sum of the
-    targets, and ``copies`` says how often it takes each.
+    long, whatever its length; ``number`` tells rows with the same one apart.
+    All documents come as often as the target holds the whole source.  For
+    the rest of the target they are taken in order: one that would overshoot
+    it is passed over, and the next ones that fit are taken.  ``copies`` says
+    how often the mix takes each.
+
+    What a source takes is kept as a few limits, each the longest document
+    taken from some place on.
     """
     spark = sizes.sparkSession
     totals = sizes.groupBy("source").agg(F.sum("size").alias("total")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"a mix of more than {MAX_SOURCES} sources needs coarser sources")
     planned = plan_targets([(row.source, row.total) for row in totals], weights, share)
-    budget = round(sum(target for *_, target in planned))
-    targets = F.broadcast(spark.createDataFrame(planned, "planned string, source_size long, target double"))
-
-    length = F.when(F.col("size") > F.col("target") / 100, F.col("size")).otherwise(0)
-    part = F.when(F.col("length") > 0, SLICES).otherwise(F.shiftrightunsigned("shuffle", 52))
-    parted = (
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
-        .withColumn("length", length).withColumn("part", part)
-    )
-    sums = parted.groupBy("source", "part").agg(F.sum("size").alias("total"))
-    offsets = _running(sums, "part", ["source"]).select(F.col("source").alias("of"), F.col("part").alias("at"), "before")
-    within = Window.partitionBy("source", "part").orderBy("length", "shuffle", "size").rowsBetween(Window.unboundedPreceding, 0)
-    queued = (
-        parted.withColumn("within", F.sum("size").over(within))
-        .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-        .withColumn("finished", F.col("before") + F.col("within"))
-        .drop("within", "before", "of", "at", "length", "part")
+    targets = spark.createDataFrame(planned, "of string, source_size long, target double")
+
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    sources = (
+        targets.withColumn("whole", whole)
+        .withColumn("room", F.floor(F.col("target") - F.col("whole") * F.col("source_size")))
+        .select("*", F.lit(0).alias("next"), F.array(_limit_from(F.lit(0), F.col("room"))).alias("limits"))
     )
+    queue = sizes.withColumn("slice", (F.shiftright("shuffle", SLICE_SHIFT) + SLICES // 2).cast("int"))
+    while not sources.where(F.col("next") < SLICES).isEmpty():
+        sources = _close(queue, sources).checkpoint()
 
-    def finish(copy: int) -> Column:
-        words = F.col("finished") + copy * F.col("source_size")
-        return F.when(F.col("target") > 0, words / F.col("target")).otherwise(F.lit(0.0))
-
-    # One row for each copy, with nothing but what the global order needs.
-    copies = queued.select(
-        "size", "source", "shuffle", F.explode(F.array(*[finish(i) for i in range(MAX_COPIES)])).alias("finish")
-    ).withColumn("slice", F.least(F.floor(F.col("finish") * SLICES), F.lit(2 * SLICES)))
-    slices = _running(copies.groupBy("slice").agg(F.sum("size").alias("total")), "slice")
-    last = slices.where(F.col("before") <= budget).orderBy(F.desc("slice")).first()
-    if last is None:
-        return queued.select("*", F.lit(0).alias("copies")).drop("finished")
-    order = Window.partitionBy("slice").orderBy("finish", F.col("source").isNull(), "source", "shuffle")
-    reached = copies.where(F.col("slice") == last.slice).select(
-        "finish", (F.sum("size").over(order) + last.before).alias("words")
+    place = F.struct("shuffle", "number")
+    begun = F.filter("limits", lambda limit: F.struct(limit["shuffle"], limit["number"]) <= place)
+    again = (F.col("size") <= F.element_at(begun, -1)["limit"]).cast("int")
+    return (
+        sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("copies", F.least(F.col("whole") + again, F.lit(MAX_COPIES)).cast("int"))
+        .drop("of", "whole", "room", "next", "limits")
     )
-    end = reached.where(F.col("words") <= budget).agg(F.max("finish")).first()[0]
-    if end is None:
-        end = last.slice / SLICES
-        taken = [(finish(i) < end).cast("int") for i in range(MAX_COPIES)]
-    else:
-        taken = [(finish(i) <= end).cast("int") for i in range(MAX_COPIES)]
-    return queued.withColumn("copies", sum(taken[1:], taken[0])).drop("finished")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -122,7 +149,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     """
     shared_dir(docs.sparkSession)
     sizes = docs.select(
-        "doc_id", "source", word_count("text").alias("size"), row_hash(docs)["long"].alias("shuffle")
+        "doc_id", "source", word_count("text").alias("size"), row_hash(docs)["long"].alias("shuffle"),
+        F.monotonically_increasing_id().alias("number"),
     ).checkpoint()
     return mix_sizes(sizes, weights, share).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
@@ -134,7 +162,7 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     shared_dir(docs.sparkSession)
     identity, copy = spare_name(docs, "row_hash"), spare_name(docs, "row_copy")
     sized = docs.select("source", word_count("text").alias("size"), row_hash(docs).alias("name"))
-    number = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    number = F.row_number().over(Window.partitionBy("name").orderBy("name")).cast("long")
     sizes = sized.select("*", number.alias("number"), F.col("name.long").alias("shuffle")).checkpoint()
     mixed = mix_sizes(sizes, weights, share).where("copies > 0").select(
         F.col("name").alias(identity), F.col("number").alias(copy), F.sequence(F.lit(1), "copies").alias("times")

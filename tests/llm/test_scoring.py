@@ -113,3 +113,27 @@ def test_mix_takes_each_source_near_its_target(spark):
     assert mix.columns == docs.columns
     assert sum(len((row.text or "").split()) for row in mix.collect()) == sum(taken.values())
     assert mixing.mix_documents(docs.limit(0)).collect() == []
+
+
+def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CLOSING_DOCS", 5)
+    rng = np.random.default_rng(6)
+    rows = [(["a", "b", None][i % 3], int(size), int(place), i) for i, (size, place) in enumerate(
+        zip(rng.choice([0, 1, 7, 30, 200, 3000], 900), rng.integers(-(1 << 63), (1 << 63) - 1, 900))
+    )]
+    rows += [("a", 50, 17, 1000 + i) for i in range(40)]
+    rows += [("last places", 100 + i, (1 << 63) - 90 + i, 2000 + i) for i in range(90)]
+    sizes = spark.createDataFrame(rows, "source string, size long, shuffle long, number long")
+    got = {row.number: row for row in mixing.mix_sizes(sizes, share=0.9).collect()}
+    assert len(got) == len(rows)
+    long_taken = 0
+    for source in ("a", "b", "last places", None):
+        own = sorted((row for row in got.values() if row.source == source), key=lambda row: (row.shuffle, row.number))
+        whole, room = divmod(int(own[0].target), own[0].source_size)
+        for row in own:
+            fits = row.size <= room
+            room -= row.size * fits
+            assert row.copies == whole + fits
+            long_taken += whole == 0 and fits and row.size == 3000
+        assert all(row.size > room for row in own if row.copies == whole)
+    assert long_taken > 0
