@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from dabba.llm.rows import hash_words, read_corpus_table
 
-# Each seed looks at five words and ignores the one at its gap.  Together they
+# Each seed looks at five words and ignores those in its gaps.  Together they
 # hit every overlap of 15 to 20 words of which at least four in five agree.
 SEEDS = ((0, 1, 2, 4, 5), (0, 2, 3, 4, 5))
 SEED_SPAN = 6
+# With these they also hit every such overlap of 6 to 14 words.
+SHORT_SEEDS = SEEDS + ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 3, 4, 5), (0, 1, 2, 8, 9))
+SHORT_WORDS = 14
 SIMILARITY = 0.8
 # The stretch that must agree: the whole passage, or this much of a longer one.
 OVERLAP_WORDS = 20
@@ -32,9 +36,16 @@ def compared_words(text: str | None) -> np.ndarray:
     return hash_words(re.sub(r"[^\w\s]+", " ", (text or "").lower()).encode().split())
 
 
+def seeds_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """The seeds for a passage of so many words; one too short for them is its own seed."""
+    if length < SEED_SPAN:
+        return (tuple(range(length)),)
+    return SHORT_SEEDS if length <= SHORT_WORDS else SEEDS
+
+
 def seed_hashes(words: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     """A hash for each place where the seed fits, of the words that it looks at."""
-    places = max(len(words) - SEED_SPAN + 1, 0)
+    places = max(len(words) - seed[-1], 0)
     mixed = np.zeros(places, np.uint64)
     for offset, factor in zip(seed, FACTORS):
         mixed += words[offset: offset + places] * factor
@@ -48,20 +59,24 @@ class Passages:
         self.ids = [item for item, _ in items]
         self.words = [words for _, words in items]
         self.index = []
-        for seed in SEEDS:
-            hashes = [seed_hashes(words, seed) for words in self.words]
+        owners = defaultdict(list)
+        for item, words in enumerate(self.words):
+            for seed in seeds_for(len(words)):
+                owners[seed].append(item)
+        for seed, owned in owners.items():
+            hashes = [seed_hashes(self.words[item], seed) for item in owned]
             keys = np.concatenate(hashes)
-            owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
+            owner = np.repeat(owned, [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes])
             order = np.argsort(keys, kind="stable")
             seen = np.zeros(1 << FILTER_BITS, bool)
             seen[keys >> np.uint64(64 - FILTER_BITS)] = True
-            self.index.append((seen, keys[order], owner[order], place[order]))
+            self.index.append((seed, seen, keys[order], owner[order], place[order]))
 
     def _alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(passage, where it would start in ``words``) of every seed hit."""
         found = set()
-        for seed, (seen, keys, owner, place) in zip(SEEDS, self.index):
+        for seed, seen, keys, owner, place in self.index:
             hashes = seed_hashes(words, seed)
             maybe = np.flatnonzero(seen[hashes >> np.uint64(64 - FILTER_BITS)])
             first = np.searchsorted(keys, hashes[maybe])
@@ -75,6 +90,8 @@ class Passages:
         words = compared_words(text)
         best: dict[int, float] = {}
         for passage, start in self._alignments(words):
+            if best.get(self.ids[passage]) == 1:
+                continue
             own = self.words[passage]
             stretch = min(len(own), OVERLAP_WORDS)
             low, high = max(-start, 0), min(len(own), len(words) - start)
@@ -91,7 +108,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
     items, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         words = compared_words(row.text)
-        if row.item_id is None or len(words) < SEED_SPAN:
+        if row.item_id is None or not len(words):
             continue
         if items and size + len(words) > BLOCK_WORDS:
             yield Passages(items)
@@ -124,8 +141,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole of a shorter passage, agrees with the document in at least four of
     five words, place by place; letter case and punctuation don't count.
     ``overlap`` is the best share found, 0 if none.  Passages under six words
-    are too short to tell from chance and match nothing.  Null and empty
-    texts contain nothing; repeated rows each get their row.
+    must agree in every word.  Null and empty texts contain nothing and are
+    contained nowhere; repeated rows each get their row.
 
     The benchmark is taken in blocks of bounded size, each held against all
     documents in one pass.

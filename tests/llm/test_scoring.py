@@ -40,6 +40,27 @@ def test_seeds_hit_every_overlap_of_four_fifths():
             )
 
 
+def test_short_passages_are_found_wherever_a_fifth_of_their_words_differs():
+    around = [f"around{i}" for i in range(20)]
+    for length in range(1, 16):
+        passage = [f"word{i}" for i in range(length)]
+        block = decontamination.Passages([(7, decontamination.compared_words(" ".join(passage)))])
+        allowed = length // 5 if length > 5 else 0
+        for changed in combinations(range(length), allowed):
+            text = [f"other{i}" if i in changed else word for i, word in enumerate(passage)]
+            found = block.contained(" ".join([*around, *text, *around]))
+            assert found == {7: pytest.approx(1 - allowed / length)}
+        one_more = [f"other{i}" if i <= allowed else word for i, word in enumerate(passage)]
+        assert block.contained(" ".join([*around, *one_more, *around])) == {}
+
+
+def test_passages_of_few_words_match_exactly(spark):
+    docs = spark.createDataFrame([(1, "Is it: too short?", "a", 1), (2, "too very short", "a", 1), (3, "", "a", 1)], SCHEMA)
+    benchmark = spark.createDataFrame([(4, "Too short!"), (5, "..."), (6, None)], "item_id long, text string")
+    got = decontamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_ids) for row in got) == [(1, [4]), (2, []), (3, [])]
+
+
 def test_passages_are_found_with_some_words_changed(spark):
     rng = np.random.default_rng(2)
     words = [f"word{i}" for i in rng.integers(0, 5000, 1000)]
