@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.llm.rows import WORD, read_corpus_table, row_hash, spare_name, with_row_identity
+from dabba.operators.ranking import global_rank
 from dabba.session import shared_dir
 
 WEIGHTS = (3, 1, 2)
@@ -19,6 +20,7 @@ SLICES = 4096
 SLICE_SHIFT = 52
 # So many documents of a source are gone through one by one at a time.
 CLOSING_DOCS = 1000
+# The targets of up to so many sources are planned at once and broadcast.
 MAX_SOURCES = 100_000
 
 
@@ -48,14 +50,38 @@ def plan_targets(
     return targets
 
 
-def _close(queue: DataFrame, open_sources: DataFrame) -> DataFrame:
+def plan_many_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """The targets of ``plan_targets`` for any number of rows with source and total."""
+    turns = F.array(*[F.lit(float(weight)) for weight in weights])
+    ranked = global_rank(totals, [F.col("source").isNull(), F.col("source")], "rank")
+    sources = ranked.select(
+        F.col("source").alias("of"), F.col("total").alias("source_size"),
+        F.element_at(turns, (F.col("rank") - 1) % len(weights) + 1).alias("weight"),
+    ).checkpoint()
+    most = (MAX_COPIES * F.col("source_size")).cast("double")
+    # Words for each unit of weight; sources that fill up leave more to the others.
+    level, filled = -1.0, -1
+    while True:
+        full = most <= level * F.col("weight")
+        sums = sources.agg(
+            F.sum("source_size").alias("size"), F.count_if(full).alias("filled"),
+            F.sum(F.when(full, most).otherwise(0.0)).alias("given"), F.sum(F.when(~full, F.col("weight"))).alias("weight"),
+        ).first()
+        if sums.filled == filled:
+            break
+        filled = sums.filled
+        level = (share * sums.size - sums.given) / sums.weight if sums.weight else float("inf")
+    return sources.select("of", "source_size", F.least(most, level * F.col("weight")).alias("target"))
+
+
+def _close(queue: DataFrame, open_sources: DataFrame, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Carry each source on past the place where its room runs out.
 
     Documents that still fit are summed by slice.  Slices that fit as a whole
     need no closer look; the next ones, of CLOSING_DOCS documents or little
     more, are gone through in order.
     """
-    known = F.broadcast(open_sources.select("of", "room", "next", "limits"))
+    known = hint(open_sources.select("of", "room", "next", "limits"))
     fitting = queue.join(known, F.col("source").eqNullSafe(F.col("of"))).where("slice >= next and size between 1 and room")
     by = Window.partitionBy("of").orderBy("slice")
     earlier = F.coalesce(F.sum("docs").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -78,7 +104,7 @@ def _close(queue: DataFrame, open_sources: DataFrame) -> DataFrame:
         )
 
     closed = (
-        fitting.join(F.broadcast(full), F.col("of").eqNullSafe(F.col("full"))).where("slice between first and last")
+        fitting.join(hint(full), F.col("of").eqNullSafe(F.col("full"))).where("slice between first and last")
         .groupBy("full", "last", (F.col("room") - F.col("before")).alias("left"), "limits")
         .agg(F.array_sort(F.collect_list(F.struct("shuffle", "number", "size"))).alias("docs"))
         .select("full", "last", F.aggregate("docs", F.struct(F.col("left").alias("room"), "limits"), step).alias("now"))
@@ -113,11 +139,13 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     taken from some place on.
     """
     spark = sizes.sparkSession
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("total")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix of more than {MAX_SOURCES} sources needs coarser sources")
-    planned = plan_targets([(row.source, row.total) for row in totals], weights, share)
-    targets = spark.createDataFrame(planned, "of string, source_size long, target double")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("total"))
+    few = totals.limit(MAX_SOURCES + 1).collect()
+    if len(few) <= MAX_SOURCES:
+        planned = plan_targets([(row.source, row.total) for row in few], weights, share)
+        targets, hint = spark.createDataFrame(planned, "of string, source_size long, target double"), F.broadcast
+    else:
+        targets, hint = plan_many_targets(totals, weights, share), lambda sources: sources
 
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = (
@@ -127,13 +155,13 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     )
     queue = sizes.withColumn("slice", (F.shiftright("shuffle", SLICE_SHIFT) + SLICES // 2).cast("int"))
     while not sources.where(F.col("next") < SLICES).isEmpty():
-        sources = _close(queue, sources).checkpoint()
+        sources = _close(queue, sources, hint).checkpoint()
 
     place = F.struct("shuffle", "number")
     begun = F.filter("limits", lambda limit: F.struct(limit["shuffle"], limit["number"]) <= place)
     again = (F.col("size") <= F.element_at(begun, -1)["limit"]).cast("int")
     return (
-        sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
+        sizes.join(hint(sources), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", F.least(F.col("whole") + again, F.lit(MAX_COPIES)).cast("int"))
         .drop("of", "whole", "room", "next", "limits")
     )

@@ -158,3 +158,16 @@ def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark, monk
             long_taken += whole == 0 and fits and row.size == 3000
         assert all(row.size > room for row in own if row.copies == whole)
     assert long_taken > 0
+
+
+def test_mix_of_many_sources_equals_that_of_few(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    names = [None, *"bdacfegh"]
+    rows = [(names[min(int(rng.exponential(2)), 8)], int(rng.integers(0, 90)), int(rng.integers(-(1 << 63), (1 << 63) - 1)), i)
+            for i in range(600)]
+    sizes = spark.createDataFrame(rows, "source string, size long, shuffle long, number long")
+    few = sorted(mixing.mix_sizes(sizes, share=1.23).collect(), key=lambda row: row.number)
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+    many = sorted(mixing.mix_sizes(sizes, share=1.23).collect(), key=lambda row: row.number)
+    assert len(many) == len(rows) and [row.copies for row in many] == [row.copies for row in few]
+    assert [row.target for row in many] == pytest.approx([row.target for row in few])
