@@ -8,24 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dabba.sources.schemas import SCHEMAS
 
+DATABASE_ROOT = "database:"
+
 
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under ``root``: a Parquet file or folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def in_database(database: str) -> str:
+    """The root that makes readers and reports take their tables by name from a catalog database."""
+    return f"{DATABASE_ROOT}{database}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema.
+    """Read one table with its declared schema, from a folder or from a database (``in_database``).
 
     Giving the schema skips footer inference and fixes the column types, so
     every report sees the same types whatever wrote the files.  A column that
     only partitions the table still prunes folders but isn't returned.
     """
+    if root.startswith(DATABASE_ROOT):
+        return spark.table(f"`{root.removeprefix(DATABASE_ROOT)}`.`{name}`").select(*SCHEMAS[name].fieldNames())
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].fieldNames())
 
 
 class Tables:
-    """Lazily read tables under one folder, by attribute name."""
+    """Lazily read tables of one folder or database, by attribute name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
