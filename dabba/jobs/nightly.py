@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from dabba.plans import audits, customers, delivery, restaurants, revenue, riders
+from dabba.plans import audits, customers, dashboards, delivery, restaurants, revenue, riders
 from dabba.session import run_dir
 from dabba.sources.schemas import SNAPSHOT_TABLES
 from dabba.sources.tables import Tables
@@ -87,6 +87,10 @@ NIGHTLY_REPORTS: dict[str, Report] = {
     "delivery_time_by_city": lambda t, a: delivery.delivery_time_by_city(t.customers, t.food_orders, t.deliveries),
     "kpi_dashboard": lambda t, a: delivery.kpi_dashboard(t.food_orders, t.deliveries, t.riders),
     "daily_kpi_history": lambda t, a: delivery.daily_kpi_history(t.food_orders, t.deliveries),
+    "sales_cube": lambda t, a: dashboards.sales_cube(t.customers, t.restaurants, t.food_orders),
+    "restaurant_recommendations": lambda t, a: dashboards.restaurant_recommendations(
+        t.customers, t.restaurants, t.food_orders
+    ),
 }
 
 
