@@ -78,7 +78,12 @@ def _count_bins(vectors: DataFrame, block, low: np.ndarray, width: np.ndarray) -
 def _kth_scores(vectors: DataFrame, block, k: int, reach: int) -> np.ndarray:
     """Each query's k-th highest score; below all scores if there are fewer than k."""
     n = len(block.value[1])
-    low, width = np.full(n, -reach), np.full(n, 2 * reach // BINS + 1)
+    # A power of BINS: the finer bins of the next pass then fill exactly the
+    # bin they divide, and count no score of the one above again.
+    start = 1
+    while start * BINS <= 2 * reach:
+        start *= BINS
+    low, width = np.full(n, -reach), np.full(n, start)
     missing = np.full(n, k)
     while True:
         counts = _count_bins(vectors, block, low, width)
@@ -91,7 +96,7 @@ def _kth_scores(vectors: DataFrame, block, k: int, reach: int) -> np.ndarray:
         low = np.where(short, low, low + (BINS - 1 - above) * width)
         if width[0] == 1:
             return low
-        width = (width - 1) // BINS + 1
+        width = width // BINS
 
 
 def _best_rows(vectors: DataFrame, block, least: np.ndarray, k: int) -> DataFrame:

@@ -84,3 +84,16 @@ def test_top_k_equals_sorting_all_scores(spark):
     few = table.where("vec_id < 3")
     assert len(nearest.top_k(few, few.where("vec_id = 0")).collect()) == 2
     assert nearest.top_k(few, few.limit(0)).collect() == []
+
+
+def test_top_k_loses_no_row_among_thousands(spark):
+    rng = np.random.default_rng(9)
+    whole = rng.integers(-250, 250, (5000, 16))
+    rows = [(i, vector.tolist()) for i, vector in enumerate(whole)] + [(3, whole[3].tolist())] * 2
+    table = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    got = sorted(map(tuple, nearest.top_k(table, table.where("vec_id % 50 = 0")).collect()))
+    expected = []
+    for query in range(0, 5000, 50):
+        scores = [(-int(whole[query] @ whole[i]), i) for i, _ in rows if i != query]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], start=1)]
+    assert got == expected
