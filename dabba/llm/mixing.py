@@ -1,8 +1,16 @@
-"""Mixing sources to target weights: each gives shuffled documents up to its target."""
+"""Mixing sources to target weights by weighted fair queueing.
+
+The shuffled documents of every source stand in one queue.  A document's
+finish time is the number of its source's words up to its end, divided by the
+source's target.  Sorted by finish time, the queue gives every source its
+share of any stretch; at time 1 each has had its target, and with that the
+total budget is spent.  There the queue is cut.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +22,11 @@ from dabba.session import shared_dir
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_COPIES = 2
-# Documents are summed by slices of the shuffle first and then over the slices,
-# so that no source has to pass through one task.
-SLICES = 4096
+# A source's words are summed by slices of the shuffle first and then over the
+# slices, so that no source has to pass through one task.
 SLICE_SHIFT = 52
-# So many documents of a source are gone through one by one at a time.
-CLOSING_DOCS = 1000
+# A source that has had all but this share of its target is served.
+TOLERANCE = 0.001
 # The targets of up to so many sources are planned at once and broadcast.
 MAX_SOURCES = 100_000
 
@@ -74,73 +81,42 @@ def plan_many_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, sha
     return sources.select("of", "source_size", F.least(most, level * F.col("weight")).alias("target"))
 
 
-def _close(queue: DataFrame, open_sources: DataFrame, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Carry each source on past the place where its room runs out.
-
-    Documents that still fit are summed by slice.  Slices that fit as a whole
-    need no closer look; the next ones, of CLOSING_DOCS documents or little
-    more, are gone through in order.
-    """
-    known = hint(open_sources.select("of", "room", "next", "limits"))
-    fitting = queue.join(known, F.col("source").eqNullSafe(F.col("of"))).where("slice >= next and size between 1 and room")
-    by = Window.partitionBy("of").orderBy("slice")
-    earlier = F.coalesce(F.sum("docs").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    full = (
-        fitting.groupBy("of", "slice", "room").agg(F.sum("size").alias("total"), F.count("*").alias("docs"))
-        .withColumn("reached", F.sum("total").over(by)).where("reached > room")
-        .withColumn("earlier", earlier).where(F.col("earlier") < CLOSING_DOCS)
-        .groupBy(F.col("of").alias("full")).agg(
-            F.min("slice").alias("first"), F.max("slice").alias("last"), F.min(F.col("reached") - F.col("total")).alias("before")
-        )
-    )
-
-    def step(state: Column, doc: Column) -> Column:
-        room, limits = state["room"], state["limits"]
-        passed = F.struct(doc["shuffle"].alias("shuffle"), doc["number"].alias("number"), room.alias("limit"))
-        return (
-            F.when(doc["size"] <= room, F.struct((room - doc["size"]).alias("room"), limits.alias("limits")))
-            .when(doc["size"] > F.element_at(limits, -1)["limit"], state)
-            .otherwise(F.struct(room.alias("room"), F.array_append(limits, passed).alias("limits")))
-        )
-
-    closed = (
-        fitting.join(hint(full), F.col("of").eqNullSafe(F.col("full"))).where("slice between first and last")
-        .groupBy("full", "last", (F.col("room") - F.col("before")).alias("left"), "limits")
-        .agg(F.array_sort(F.collect_list(F.struct("shuffle", "number", "size"))).alias("docs"))
-        .select("full", "last", F.aggregate("docs", F.struct(F.col("left").alias("room"), "limits"), step).alias("now"))
+def _words_so_far(queue: DataFrame, size: Column) -> DataFrame:
+    """Add ``so_far``: the words of a document's source up to its end, in shuffled order, counting ``size``."""
+    sized = queue.withColumn("counted", size).withColumn("slice", F.shiftright("shuffle", SLICE_SHIFT))
+    earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sized.groupBy("of", "slice").agg(F.sum("counted").alias("words")).select(
+        F.col("of").alias("sliced"), F.col("slice").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")
     )
-    after = F.col("last") + 1
-    later = F.array_append("now.limits", _limit_from(after, F.col("now.room")))
-    return open_sources.join(closed, F.col("of").eqNullSafe(F.col("full")), "left").select(
-        "of", "source_size", "target", "whole",
-        F.coalesce("now.room", "room").alias("room"),
-        F.coalesce(after, F.lit(SLICES)).alias("next"),
-        F.coalesce(F.when(after < SLICES, later), "now.limits", "limits").alias("limits"),
+    within = Window.partitionBy("of", "slice").orderBy("shuffle", "number")
+    return (
+        sized.withColumn("within", F.sum("counted").over(within))
+        .join(slices, F.col("of").eqNullSafe(F.col("sliced")) & (F.col("slice") == F.col("at")))
+        .withColumn("so_far", F.col("before") + F.col("within"))
+        .drop("counted", "slice", "within", "sliced", "at", "before")
     )
 
 
-def _limit_from(at: Column, limit: Column) -> Column:
-    """From the start of a slice on, documents of up to ``limit`` words are taken."""
-    start = F.shiftleft((at - SLICES // 2).cast("long"), SLICE_SHIFT)
-    return F.struct(start.alias("shuffle"), F.lit(-1).cast("long").alias("number"), limit.alias("limit"))
-
-
-def mix_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """Add source_size, target and copies to rows with source, size, shuffle and number.
+def mix_sizes(
+    sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Add source_size, target and finish_times to rows with source, size, shuffle and number.
 
     Within its source a document's place is its ``shuffle`` number, a random
     long, whatever its length; ``number`` tells rows with the same one apart.
-    All documents come as often as the target holds the whole source.  For
-    the rest of the target they are taken in order: one that would overshoot
-    it is passed over, and the next ones that fit are taken.  ``copies`` says
-    how often the mix takes each.
-
-    What a source takes is kept as a few limits, each the longest document
-    taken from some place on.
+    All documents come as often as the target holds the whole source; the last
+    time round the queue is cut at time 1.  ``finish_times`` has one time for
+    each copy of a document that the mix takes.
+
+    A document that would carry its source past the target steps aside, and
+    those behind it that still fit move up.  That goes on while a source lacks
+    more than the ``tolerance``, which only sources of few documents do.  Empty
+    documents always fit.
     """
     spark = sizes.sparkSession
     totals = sizes.groupBy("source").agg(F.sum("size").alias("total"))
     few = totals.limit(MAX_SOURCES + 1).collect()
+    hint: Callable[[DataFrame], DataFrame]
     if len(few) <= MAX_SOURCES:
         planned = plan_targets([(row.source, row.total) for row in few], weights, share)
         targets, hint = spark.createDataFrame(planned, "of string, source_size long, target double"), F.broadcast
@@ -148,27 +124,46 @@ def mix_sizes(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
         targets, hint = plan_many_targets(totals, weights, share), lambda sources: sources
 
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = (
-        targets.withColumn("whole", whole)
-        .withColumn("room", F.floor(F.col("target") - F.col("whole") * F.col("source_size")))
-        .select("*", F.lit(0).alias("next"), F.array(_limit_from(F.lit(0), F.col("room"))).alias("limits"))
+    sources = targets.withColumn("whole", whole)
+    per_word = 1 / F.greatest("target", F.lit(1.0))
+    queue = sizes.join(hint(sources), F.col("source").eqNullSafe(F.col("of"))).withColumns({
+        "room": F.floor(F.col("target") - F.col("whole") * F.col("source_size")), "last": F.lit(None).cast("double"),
+    })
+    served, waits = [], F.lit(True)
+    while True:
+        queue = _words_so_far(queue, F.when(waits, F.col("size")).otherwise(0))
+        if not served:
+            queue = queue.withColumn("place", F.col("so_far"))
+        fits = waits & ((F.col("so_far") <= F.col("room")) | (F.col("size") == 0))
+        end = F.least(1 - (F.col("room") - F.col("so_far")) * per_word, F.lit(1.0))
+        queue = queue.withColumn("fits", fits).withColumn("last", F.when(F.col("fits"), end).otherwise(F.col("last"))).checkpoint()
+        given = queue.groupBy(F.col("of").alias("served")).agg(
+            F.max(F.when(F.col("fits") & (F.col("size") > 0), F.col("so_far")).otherwise(0)).alias("given")
+        )
+        queue = queue.join(hint(given), F.col("of").eqNullSafe(F.col("served"))).withColumn("room", F.col("room") - F.col("given"))
+        lacks = F.col("room") > tolerance * F.col("target")
+        if served:
+            lacks &= F.col("given") > 0
+        served.append(queue.where(~lacks).drop("so_far", "fits", "served", "given"))
+        queue = queue.where(lacks).drop("so_far", "fits", "served", "given")
+        if queue.isEmpty():
+            break
+        waits = F.col("last").isNull() & (F.col("size") <= F.col("room"))
+
+    times = F.concat(
+        F.transform(
+            F.slice(F.array(*map(F.lit, range(MAX_COPIES))), F.lit(1), F.col("whole").cast("int")),
+            lambda earlier: (earlier * F.col("source_size") + F.col("place")) * per_word,
+        ),
+        F.array_compact(F.array("last")),
     )
-    queue = sizes.withColumn("slice", (F.shiftright("shuffle", SLICE_SHIFT) + SLICES // 2).cast("int"))
-    while not sources.where(F.col("next") < SLICES).isEmpty():
-        sources = _close(queue, sources, hint).checkpoint()
-
-    place = F.struct("shuffle", "number")
-    begun = F.filter("limits", lambda limit: F.struct(limit["shuffle"], limit["number"]) <= place)
-    again = (F.col("size") <= F.element_at(begun, -1)["limit"]).cast("int")
-    return (
-        sizes.join(hint(sources), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", F.least(F.col("whole") + again, F.lit(MAX_COPIES)).cast("int"))
-        .drop("of", "whole", "room", "next", "limits")
+    return reduce(DataFrame.union, served).select(
+        *sizes.columns, "source_size", "target", F.slice(times, 1, MAX_COPIES).alias("finish_times")
     )
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target (its source's) and taken.
+    """One row per document: doc_id, size, source_size, target (its source's), taken and finish_times.
 
     ``size`` counts words and ``taken`` the words that the mix takes of the
     document: none, all, or all of them twice.  A null source is a source of
@@ -181,25 +176,29 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
         F.monotonically_increasing_id().alias("number"),
     ).checkpoint()
     return mix_sizes(sizes, weights, share).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("finish_times")).alias("taken"), "finish_times"
     )
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it."""
+    """The documents of the mix, each as often as the mix takes it, in the order of their finish times.
+
+    Any stretch of the result holds the sources in about the shares of the
+    whole.
+    """
     shared_dir(docs.sparkSession)
     identity, copy = spare_name(docs, "row_hash"), spare_name(docs, "row_copy")
     sized = docs.select("source", word_count("text").alias("size"), row_hash(docs).alias("name"))
     number = F.row_number().over(Window.partitionBy("name").orderBy("name")).cast("long")
     sizes = sized.select("*", number.alias("number"), F.col("name.long").alias("shuffle")).checkpoint()
-    mixed = mix_sizes(sizes, weights, share).where("copies > 0").select(
-        F.col("name").alias(identity), F.col("number").alias(copy), F.sequence(F.lit(1), "copies").alias("times")
+    time = spare_name(docs, "finish_time")
+    mixed = mix_sizes(sizes, weights, share).select(
+        F.col("name").alias(identity), F.col("number").alias(copy), F.explode("finish_times").alias(time)
     )
-    times = spare_name(docs, "times")
     return (
         with_row_identity(docs, identity, copy)
-        .join(mixed.withColumnRenamed("times", times), [identity, copy])
-        .withColumn(times, F.explode(times))
+        .join(mixed, [identity, copy])
+        .orderBy(time)
         .select(*[F.col(f"`{name}`") for name in docs.columns])
     )
 

@@ -136,8 +136,22 @@ def test_mix_takes_each_source_near_its_target(spark):
     assert mixing.mix_documents(docs.limit(0)).collect() == []
 
 
-def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "CLOSING_DOCS", 5)
+def test_mix_is_in_the_order_of_finish_times_and_holds_the_shares_throughout(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, "w " * int(rng.integers(1, 30)), "abc"[min(int(rng.exponential(1)), 2)], 1) for i in range(6000)]
+    mix = [(row.source, len(row.text.split())) for row in mixing.take_mix(spark.createDataFrame(rows, SCHEMA)).collect()]
+    total = sum(size for _, size in mix)
+    targets = {row.source_size: row.target for row in mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert total <= sum(targets.values()) and total == pytest.approx(sum(targets.values()), rel=0.01)
+    shares, tenth = defaultdict(lambda: np.zeros(10)), 0
+    for source, size in mix:
+        shares[source][min(tenth * 10 // total, 9)] += size
+        tenth += size
+    for words in shares.values():
+        assert words == pytest.approx(words.mean(), rel=0.2)
+
+
+def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark):
     rng = np.random.default_rng(6)
     rows = [(["a", "b", None][i % 3], int(size), int(place), i) for i, (size, place) in enumerate(
         zip(rng.choice([0, 1, 7, 30, 200, 3000], 900), rng.integers(-(1 << 63), (1 << 63) - 1, 900))
@@ -145,7 +159,7 @@ def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark, monk
     rows += [("a", 50, 17, 1000 + i) for i in range(40)]
     rows += [("last places", 100 + i, (1 << 63) - 90 + i, 2000 + i) for i in range(90)]
     sizes = spark.createDataFrame(rows, "source string, size long, shuffle long, number long")
-    got = {row.number: row for row in mixing.mix_sizes(sizes, share=0.9).collect()}
+    got = {row.number: row for row in mixing.mix_sizes(sizes, share=0.9, tolerance=0).collect()}
     assert len(got) == len(rows)
     long_taken = 0
     for source in ("a", "b", "last places", None):
@@ -154,9 +168,10 @@ def test_mix_fills_each_source_in_shuffled_order_whatever_the_length(spark, monk
         for row in own:
             fits = row.size <= room
             room -= row.size * fits
-            assert row.copies == whole + fits
+            assert len(row.finish_times) == whole + fits
+            assert row.finish_times == sorted(row.finish_times) and all(0 <= time <= 1 for time in row.finish_times)
             long_taken += whole == 0 and fits and row.size == 3000
-        assert all(row.size > room for row in own if row.copies == whole)
+        assert all(row.size > room for row in own if len(row.finish_times) == whole)
     assert long_taken > 0
 
 
@@ -169,5 +184,5 @@ def test_mix_of_many_sources_equals_that_of_few(spark, monkeypatch):
     few = sorted(mixing.mix_sizes(sizes, share=1.23).collect(), key=lambda row: row.number)
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     many = sorted(mixing.mix_sizes(sizes, share=1.23).collect(), key=lambda row: row.number)
-    assert len(many) == len(rows) and [row.copies for row in many] == [row.copies for row in few]
+    assert len(many) == len(rows) and [len(row.finish_times) for row in many] == [len(row.finish_times) for row in few]
     assert [row.target for row in many] == pytest.approx([row.target for row in few])
