@@ -138,3 +138,30 @@ def test_empty_tables(spark):
     for job in (simhash.near_duplicate_groups, simhash.drop_near_duplicates, lines.find_repeated_lines,
                 lines.drop_repeated_lines, passages.remove_repeated_passages):
         assert job(empty).collect() == []
+
+
+def test_verified_pairs_grow_with_a_group_of_near_copies_not_with_its_square(spark, monkeypatch):
+    pairs, matching = [], lines._matching
+    monkeypatch.setattr(lines, "_matching", lambda found, texts: pairs.append(found.distinct().count()) or matching(found, texts))
+
+    def verified(n: int) -> int:
+        rng = np.random.default_rng(1)
+        copies = []
+        for i in range(n):
+            words = [f"word{i}" for i in range(20)]
+            for at in rng.choice(20, int(rng.integers(0, 3)) if i else 2, replace=False):
+                words[at] = f"other{rng.integers(10**6)}"
+            copies.append((i, " ".join(words)))
+        pairs.clear()
+        found = lines.find_repeated_lines(spark.createDataFrame(copies, "doc_id long, text string"))
+        assert found.where("n_removed > 0").count() == n - 1
+        return sum(pairs)
+
+    assert verified(1200) < 3 * verified(600)
+
+
+def test_different_rows_that_share_an_id_keep_one_of_their_equal_lines(spark):
+    rows = [(None, "a shared license line\none"), (None, "a shared license line\ntwo"), (4, "x y z\nthree"), (4, "x y z\nfour")]
+    kept = [row.text for row in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum("license" in text for text in kept) == 1 and sum("x y z" in text for text in kept) == 1
+    assert all(any(last in text for text in kept) for last in ("one", "two", "three", "four"))
