@@ -87,6 +87,10 @@ NIGHTLY_REPORTS: dict[str, Report] = {
     "delivery_time_by_city": lambda t, a: delivery.delivery_time_by_city(t.customers, t.food_orders, t.deliveries),
     "kpi_dashboard": lambda t, a: delivery.kpi_dashboard(t.food_orders, t.deliveries, t.riders),
     "daily_kpi_history": lambda t, a: delivery.daily_kpi_history(t.food_orders, t.deliveries),
+    "revenue_anomalies": lambda t, a: revenue.revenue_anomalies(t.customers, t.food_orders),
+    "revenue_concentration": lambda t, a: customers.revenue_concentration(t.customers, t.food_orders),
+    "rider_peak_load": lambda t, a: riders.rider_peak_load(t.riders, t.deliveries, t.food_orders),
+    "order_facts": lambda t, a: dashboards.order_facts(t.customers, t.restaurants, t.riders, t.food_orders, t.deliveries),
     "sales_cube": lambda t, a: dashboards.sales_cube(t.customers, t.restaurants, t.food_orders),
     "restaurant_recommendations": lambda t, a: dashboards.restaurant_recommendations(
         t.customers, t.restaurants, t.food_orders

@@ -17,6 +17,7 @@ from dabba.functions.expressions import (
     city,
     area,
     count_where,
+    int_div,
     is_status,
     percentage,
     rounded_ratio,
@@ -25,7 +26,7 @@ from dabba.functions.expressions import (
     year_month,
 )
 from dabba.operators.graph import connected_components
-from dabba.operators.ranking import top_n
+from dabba.operators.ranking import global_rank, top_n
 from dabba.operators.sequences import day_gaps, day_runs
 from dabba.sources.tables import Tables
 
@@ -326,6 +327,40 @@ def city_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
 # Entry points: each reads the tables under ``root`` and returns the report.
 
 
+def revenue_concentration(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered revenue by tenths of the customers, best first, and how many of each bought only once."""
+    spend = (
+        orders.where(is_status("status", DELIVERED)).groupBy("customer_id")
+        .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("spend"), F.count(F.lit(1)).alias("orders"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    ranked = global_rank(spend, [F.desc("spend"), F.col("customer_id")], "place")
+    buyers = ranked.agg(F.count(F.lit(1)))
+    tenths = (
+        ranked.withColumn("buyers", buyers.scalar())
+        .groupBy((int_div(10 * (F.col("place") - 1), "buyers") + 1).cast("int").alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") == 1).alias("one_time_customers"),
+            F.sum("spend").cast("decimal(22,2)").alias("revenue"),
+        )
+    )
+    # Ten rows at most, so windows over all of them are small.
+    every = Window.partitionBy(F.lit(1))
+    so_far = F.sum("revenue").over(every.orderBy("decile"))
+    return tenths.select(
+        "*", F.sum("revenue").over(every).alias("total"), so_far.alias("so_far")
+    ).select(
+        "decile", "customers", "one_time_customers", "revenue",
+        percentage("revenue", "total", precision=12).alias("revenue_pct"),
+        percentage("so_far", "total", precision=12).alias("cumulative_pct"),
+    ).orderBy("decile")
+
+
+def run_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revenue_concentration(t.customers, t.food_orders)
+
+
 def run_top_customers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return top_customers(t.customers, t.food_orders)

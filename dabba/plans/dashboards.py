@@ -7,7 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dabba.functions.expressions import CANCELLED, DELIVERED, city, is_status, sum_where, year_month
+from dabba.functions.expressions import CANCELLED, DELIVERED, area, city, is_status, sum_where, year_month
+from dabba.session import run_dir
 from dabba.sources.tables import Tables
 
 MONEY_TOTAL = "decimal(22,2)"
@@ -83,6 +84,40 @@ def restaurant_recommendations(
     )
 
 
+def order_facts(
+    customers: DataFrame, restaurants: DataFrame, riders: DataFrame, orders: DataFrame, deliveries: DataFrame
+) -> DataFrame:
+    """Every order once, with its customer's area and city, its restaurant and its last delivery."""
+    carried = ("delivery_status", "delivery_person_id", "delivery_time", "estimated_time")
+    last = deliveries.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by(F.struct(*carried), "delivery_id").alias("last")
+    ).select("order_id", "attempts", "last.*")
+    places = customers.select("customer_id", area("location").alias("area"), city("location").alias("city"))
+    return (
+        orders.join(last, "order_id", "left")
+        .join(places, "customer_id", "left")
+        .join(restaurants.select("restaurant_id", F.col("name").alias("restaurant_name"), "cuisine_type"), "restaurant_id", "left")
+        .join(riders.select("delivery_person_id", F.col("name").alias("rider_name")), "delivery_person_id", "left")
+        .withColumn("attempts", F.coalesce("attempts", F.lit(0)))
+        .select(
+            "order_id", "order_date", "status", "total_amount", "payment_mode", "customer_id", "area", "city", "restaurant_id",
+            "restaurant_name", "cuisine_type", "attempts", "delivery_status", "delivery_person_id", "rider_name", "delivery_time",
+            "estimated_time",
+        )
+    )
+
+
+def run_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The table as the dashboards read it: written by month, replacing the version before."""
+    t = Tables(spark, root)
+    path = run_dir(spark, "order_facts")
+    facts = order_facts(t.customers, t.restaurants, t.riders, t.food_orders, t.deliveries)
+    facts.withColumn("order_month", year_month("order_date")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("order_month").parquet(path)
+    return spark.read.parquet(path).drop("order_month")
+
+
 def run_sales_cube(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sales_cube(t.customers, t.restaurants, t.food_orders)

@@ -50,5 +50,44 @@ def order_lifecycle(updates: DataFrame) -> DataFrame:
     )
 
 
+def order_status_history(updates: DataFrame) -> DataFrame:
+    """Every order's periods of one status: order_id, status, valid_from and valid_to (excluded; NULL for the last).
+
+    Of events at the same moment the last one received counts.  The periods
+    depend on what happened when, not on when the feed reported it.
+    """
+    moments = recognised_events(updates).groupBy("order_id", "event_time").agg(
+        F.max(F.struct("received_at", "update_id", "status"))["status"].alias("status")
+    )
+    in_order = Window.partitionBy("order_id").orderBy("event_time")
+    return (
+        moments.withColumn("before", F.lag("status").over(in_order))
+        .where(~F.col("status").eqNullSafe(F.col("before")))
+        .select("order_id", "status", F.col("event_time").alias("valid_from"), F.lead("event_time").over(in_order).alias("valid_to"))
+    )
+
+
+def correct_status_history(history: DataFrame, updates: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The history after events ``arrived``, however late; ``updates`` is the whole feed with them.
+
+    Only the periods of orders with new events are worked out again.
+    """
+    touched = recognised_events(arrived).select("order_id").distinct()
+    again = order_status_history(updates.join(touched, "order_id", "left_semi"))
+    return history.join(touched, "order_id", "left_anti").unionByName(again)
+
+
+def status_at(history: DataFrame, moments: DataFrame) -> DataFrame:
+    """``moments`` (order_id, at) with the status that each order had then; NULL before its first event."""
+    then = (F.col("m.at") >= F.col("h.valid_from")) & (F.col("h.valid_to").isNull() | (F.col("m.at") < F.col("h.valid_to")))
+    return moments.alias("m").join(
+        history.alias("h"), (F.col("m.order_id") == F.col("h.order_id")) & then, "left"
+    ).select("m.*", "h.status")
+
+
+def run_order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return order_status_history(Tables(spark, root).order_updates)
+
+
 def run_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return order_lifecycle(Tables(spark, root).order_updates)

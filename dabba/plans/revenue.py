@@ -9,11 +9,13 @@ from dabba.functions.expressions import (
     CANCELLED,
     DELIVERED,
     area,
+    city,
     count_where,
     hour_label,
     is_status,
     percentage,
     rounded_ratio,
+    sum_where,
     year_month,
 )
 from dabba.sources.tables import Tables
@@ -140,6 +142,42 @@ def cancellations_by_area(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_anomalies(customers: DataFrame, orders: DataFrame, factor: int = 6) -> DataFrame:
+    """Days on which a city's Delivered revenue was far from what is usual for that weekday.
+
+    Usual is the median of the same weekday in the nine weeks before; the
+    distance counts in median deviations from it, which a few odd weeks
+    hardly move.  A day is never judged by later ones.
+    """
+    located = customers.select("customer_id", city("location").alias("city")).where("city IS NOT NULL")
+    sales = (
+        orders.where("order_date IS NOT NULL").join(located, "customer_id")
+        .groupBy("city", F.to_date("order_date").alias("order_day"))
+        .agg(sum_where(is_status("status", DELIVERED), "total_amount").alias("revenue"))
+    )
+    last = sales.agg(F.max("order_day").alias("last"))
+    days = sales.groupBy("city").agg(F.min("order_day").alias("first")).withColumn("last", last.scalar())
+    calendar = days.select("city", F.explode(F.sequence("first", "last")).alias("order_day"))
+    before = Window.partitionBy("city", F.weekday("order_day")).orderBy("order_day").rowsBetween(-9, -1)
+    middle = lambda values: F.get(F.sort_array(values), 4)
+    judged = (
+        calendar.join(sales, ["city", "order_day"], "left")
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)"))
+        .withColumn("weeks", F.collect_list("revenue").over(before)).where(F.size("weeks") == 9)
+        .withColumn("usual_revenue", middle("weeks"))
+        .withColumn("usual_deviation", middle(F.transform("weeks", lambda week: F.abs(week - F.col("usual_revenue")))))
+    )
+    far = F.abs(F.col("revenue") - F.col("usual_revenue")) > factor * F.col("usual_deviation")
+    return judged.where((F.col("usual_revenue") != 0) & far).select(
+        "city", "order_day", "revenue", "usual_revenue", F.col("usual_deviation").cast("decimal(22,2)").alias("usual_deviation")
+    )
+
+
+def run_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revenue_anomalies(t.customers, t.food_orders)
+
+
 def run_monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue_trend(Tables(spark, root).food_orders)
 

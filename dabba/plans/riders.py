@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dabba.functions.expressions import (
     DELIVERED,
     count_where,
+    int_div,
     is_status,
     percentage,
     rounded_ratio,
@@ -244,6 +245,44 @@ def rider_scorecard(riders: DataFrame, deliveries: DataFrame, orders: DataFrame)
     )
 
 
+def rider_peak_load(riders: DataFrame, deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+    """The most deliveries each rider carried at once, when that was first, and the time with two or more.
+
+    A sweep over each rider's moments: a delivery adds one at its order's
+    time and takes it away when its minutes are over.  What happens at the
+    same moment is added up first, so touching deliveries don't overlap.
+    """
+    carried = (
+        deliveries.where(is_status("delivery_status", DELIVERED) & (F.col("delivery_time") > 0))
+        .join(orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id")
+        .select("delivery_person_id", F.inline(F.array(
+            F.struct(F.col("order_date").alias("at"), F.lit(1).alias("change")),
+            F.struct((F.col("order_date") + F.make_dt_interval(mins="delivery_time")).alias("at"), F.lit(-1).alias("change")),
+        )))
+    )
+    sweep = Window.partitionBy("delivery_person_id").orderBy("at")
+    moments = carried.groupBy("delivery_person_id", "at").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started")
+    ).select(
+        "delivery_person_id", "at", "started", F.sum("change").over(sweep).alias("load"),
+        F.timestamp_diff("MICROSECOND", F.col("at"), F.lead("at").over(sweep)).alias("lasts"),
+    )
+    loads = moments.groupBy("delivery_person_id").agg(
+        F.sum("started").alias("deliveries"),
+        F.min(F.struct((-F.col("load")).alias("minus_load"), "at")).alias("peak"),
+        F.coalesce(F.sum(F.when(F.col("load") > 1, F.col("lasts"))), F.lit(0)).alias("shared"),
+    )
+    return loads.join(_names(riders), "delivery_person_id").select(
+        "delivery_person_id", "name", "deliveries", (-F.col("peak.minus_load")).alias("peak_load"),
+        F.col("peak.at").alias("peak_at"), int_div("shared", F.lit(1_000_000)).alias("shared_seconds"),
+    )
+
+
+def run_rider_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rider_peak_load(t.riders, t.deliveries, t.food_orders)
+
+
 def run_rider_ranking(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rider_ranking(t.deliveries, t.riders)

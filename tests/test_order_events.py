@@ -6,15 +6,18 @@ import datetime as dt
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from dabba.plans import dashboards, lifecycle
+from dabba.jobs import daily
+from dabba.plans import dashboards, delivery, lifecycle, revenue
 from dabba.plans.reference_sql import reference_sql
-from dabba.sources.schemas import ORDER_UPDATES
+from dabba.sources.schemas import CUSTOMERS, FOOD_ORDERS, ORDER_UPDATES
 from dabba.sources.tables import Tables, table_path
 from dabba.streaming import jobs as streams
+from dabba.streaming.merge import merge_order_updates
 from tests.comparing import assert_same_rows, duckdb_rows
 
 START = dt.datetime(2024, 11, 5, 12)
@@ -98,6 +101,49 @@ def test_lifecycles_equal_a_walk_over_shuffled_repeated_events(spark):
     assert len(got) == 60 and set(map(tuple, got)) == plain_lifecycle(rows)
 
 
+def test_late_events_correct_the_stored_status_history(spark):
+    rows = [event(1, 1, "Placed", 0), event(2, 1, "Accepted", 10), event(3, 1, "accepted ", 20), event(4, 2, "Placed", 5)]
+    late = [event(5, 1, "Cancelled", 15, received=99), event(6, 1, "Placed", 20, received=98)]
+    feed, all_events = (spark.createDataFrame(part, ORDER_UPDATES) for part in (rows, rows + late))
+    history = lifecycle.order_status_history(feed)
+    corrected = lifecycle.correct_status_history(history, all_events, spark.createDataFrame(late, ORDER_UPDATES))
+    minute = lambda n: START + dt.timedelta(minutes=n)
+    assert sorted(map(tuple, corrected.collect()), key=lambda row: row[::2]) == [
+        (1, "Placed", minute(0), minute(10)), (1, "Accepted", minute(10), minute(15)), (1, "Cancelled", minute(15), minute(20)),
+        (1, "Placed", minute(20), None), (2, "Placed", minute(5), None),
+    ]
+    moments = spark.createDataFrame([(1, minute(-1)), (1, minute(0)), (1, minute(15)), (1, minute(500)), (3, minute(0))], "order_id long, at timestamp_ntz")
+    assert sorted((row[0], row[1], row[2]) for row in lifecycle.status_at(corrected, moments).collect()) == [
+        (1, minute(-1), None), (1, minute(0), "Placed"), (1, minute(15), "Cancelled"), (1, minute(500), "Placed"), (3, minute(0), None)
+    ]
+
+
+def test_restated_history_equals_one_computed_afresh(spark, odd):
+    t, path = Tables(spark, odd), tempfile.mkdtemp(prefix="dabba-test-") + "/history"
+    orders = t.food_orders.dropDuplicates(["order_id"])
+    merged = merge_order_updates(orders, t.order_updates)
+    daily.write_daily_kpi_history(orders, t.deliveries, path)
+    assert daily.restate_daily_kpis(orders, merged, t.deliveries, path).count() > 0
+    assert_same_rows(
+        daily.read_daily_kpi_history(spark, path).collect(),
+        delivery.daily_kpi_history(merged, t.deliveries).select(daily.DAILY_COLUMNS).collect(),
+    )
+    again = merge_order_updates(merged, t.order_updates)
+    assert daily.restate_daily_kpis(merged, again, t.deliveries, path).collect() == []
+
+
+def test_only_planted_jumps_are_anomalies(spark):
+    # Made-up sales: the same every week but for two days.
+    odd_days = {80: 900, 101: 0}
+    orders = [
+        (day, 1, 1, START + dt.timedelta(days=day), "Delivered", Decimal(odd_days.get(day, 100 + day % 7)), "Card")
+        for day in range(130)
+    ]
+    customers = spark.createDataFrame([(1, None, None, None, "a, b, Town", None, None)], CUSTOMERS)
+    found = revenue.revenue_anomalies(customers, spark.createDataFrame(orders, FOOD_ORDERS)).collect()
+    assert {(row.order_day - START.date()).days for row in found} == set(odd_days)
+
+
 def test_every_grouping_of_the_cube_holds_all_orders(spark, odd):
     orders = Tables(spark, odd).food_orders.count()
     flags = ["all_months", "all_cities", "all_cuisines", "all_payments"]
