@@ -1,4 +1,4 @@
-"""A quality score for texts: naive Bayes support vectors over forms of words."""
+"""A quality score for texts: naive Bayes support vectors over words and forms of words."""
 
 from __future__ import annotations
 
@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.llm.rows import read_corpus_table, text_bytes
+from dabba.llm.rows import read_corpus_table, text_bytes, with_labels
 
-BUCKETS = 1 << 16
-# The classifier is fitted on at most so many labelled texts, picked by hash.
+BUCKETS = 1 << 17
+# The classifier is fitted on about so many labelled texts, picked by hash.
 # The class counts behind its feature scales come from all of them.
 MAX_FIT_ROWS = 10_000
+# Features count as if seen in so many more texts, good and bad in the usual
+# proportion, so that a word seen once tells little.
+PRIOR_TEXTS = 5
 
 # A word's form keeps its marks and tells capitals (A), other letters (a) and
 # digits (0) apart.
@@ -29,11 +32,12 @@ FORMS = bytes(
 
 
 def features(text: bytes) -> np.ndarray:
-    """The hashed n-grams, of one to three words, of a text's word forms.
+    """The hashed n-grams of a text: one or two words, and the forms of one to three.
 
     Repeated characters of a form count once (``word...`` is ``a.``), and a
     word that repeats the one before has the form ``=``.  An n-gram is either
-    there or not; how often makes no difference.  Never empty.
+    there or not; how often makes no difference.  Never empty.  Forms take the
+    first half of the buckets, words in lower case the second.
     """
     codes = np.frombuffer(text.translate(FORMS), np.uint8)
     changed = np.ones(len(codes), bool)
@@ -43,7 +47,10 @@ def features(text: bytes) -> np.ndarray:
     for i in [i for i, (a, b) in enumerate(zip(words, words[1:]), start=1) if a == b]:
         forms[i] = b"="
     grams = {*forms, *map(b" ".join, {*zip(forms, forms[1:]), *zip(forms, forms[1:], forms[2:])}), b""}
-    return np.unique([crc32(gram) % BUCKETS for gram in grams])
+    lower = text.lower().split()
+    wording = {*lower, *map(b" ".join, zip(lower, lower[1:]))}
+    half = BUCKETS // 2
+    return np.unique([*(crc32(gram) % half for gram in grams), *(half + crc32(gram) % half for gram in wording)])
 
 
 @dataclass
@@ -80,16 +87,16 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, cost:
     return weights * scale
 
 
-def _with_features(docs: DataFrame) -> DataFrame:
+def _with_features(labelled: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(text) for text in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "features"]
+                [batch.column(0), pa.array(found, pa.list_(pa.int32())), batch.column(2)], names=["doc_id", "features", "good"]
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, features array<long>"
+    return labelled.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "good").mapInArrow(
+        scan, "doc_id long, features array<int>, good int"
     )
 
 
@@ -119,6 +126,8 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, cost: float = 1.0, rounds: int = 15) -> QualityModel:
     """Learn to tell texts labelled quality 1 from those labelled 0, by doc_id.
 
+    The weights are fitted on a sample of about MAX_FIT_ROWS labelled texts.
+
     A feature's scale is the log ratio of its share of good texts to its share
     of bad ones, counted over all labelled texts.  Without texts of both
     classes every weight is zero and every score 0.5.  Where labels of a
@@ -127,14 +136,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, cost: float = 1.0, rounds: i
     marked = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.min("quality").cast("int").alias("good")
     )
-    labelled = _with_features(docs).join(marked, "doc_id").select("doc_id", "good", "features").persist()
+    labelled = _with_features(with_labels(docs, marked)).persist()
     counts = _class_counts(labelled)
     if not counts[:, BUCKETS].all():
         labelled.unpersist()
         return QualityModel(np.zeros(BUCKETS))
-    shares = (counts[:, :BUCKETS] + 1) / (counts[:, BUCKETS:] + 2)
+    texts = counts[:, BUCKETS:]
+    shares = (counts[:, :BUCKETS] + PRIOR_TEXTS * texts / texts.sum()) / (texts + PRIOR_TEXTS)
     scale = np.log(shares[1] / shares[0]) * (counts[:, :BUCKETS].sum(axis=0) > 0)
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_ROWS).toPandas()
+    every = max(1, round(texts.sum() / MAX_FIT_ROWS))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).toPandas().sort_values("doc_id")
     labelled.unpersist()
     rows = [np.asarray(found) for found in sample["features"]]
     return QualityModel(fit_hinge(rows, sample["good"].to_numpy() == 1, scale, cost, rounds))

@@ -14,6 +14,9 @@ from dabba.sources.tables import table_path
 # 13.  ``bytes.split`` divides UTF-8 text at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# So many ids are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The corpus table ``name`` under ``root``, with the schema of its files."""
@@ -30,6 +33,17 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that ``labels`` names by doc_id, with its columns.
+
+    Texts are many times as large as labels, so they stay where they are while
+    the labels are few enough to be sent to them.
+    """
+    if labels.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        labels = F.broadcast(labels)
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.llm.rows import hash_words, read_corpus_table, text_bytes
+from dabba.llm.rows import hash_words, read_corpus_table, text_bytes, with_labels
 
 BUCKETS = 1 << 14
 # N-grams are made of words, numbers (all alike) and runs of other marks.
@@ -28,8 +28,6 @@ WINDOW = 5
 # A text whose n-grams are on average this much rarer in trusted texts than
 # in the corpus, in natural logarithms, is dropped.
 LEAST_SCORE = -0.25
-# So many trusted ids are sent to every executor; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 FACTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -104,9 +102,7 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic")
     ).where("quality = 1 AND toxic = 0").select("doc_id")
-    if trusted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        trusted = F.broadcast(trusted)
-    return docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")
+    return with_labels(docs, trusted)
 
 
 def judge_texts(

@@ -31,6 +31,38 @@ def test_odd_texts_get_scores_and_no_labels_give_one_half(spark):
     assert quality.score_documents(docs.limit(0), labels).collect() == []
 
 
+def test_classifier_tells_vocabularies_of_equal_forms_apart(spark):
+    rng = np.random.default_rng(3)
+    vocabularies = [[f"{first}{a}{b}" for a in "aeiou" for b in "lmnrst"] for first in "pk"]
+    rows = [(i, " ".join(rng.choice(vocabularies[i % 2], 30)), "s", 1) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    got = quality.score_documents(spark.createDataFrame(rows, SCHEMA), labels).where("held_out").collect()
+    assert len(got) > 100 and all(row.predicted == row.doc_id % 2 for row in got)
+
+
+def test_solver_reaches_the_least_loss_of_a_plain_one():
+    rng = np.random.default_rng(5)
+    rows = [np.unique(rng.integers(0, 12, 5)) for _ in range(60)]
+    good = np.array([3 in row or (7 in row and rng.random() < 0.7) for row in rows])
+    scale = np.zeros(quality.BUCKETS)
+    scale[:12] = rng.normal(size=12)
+    dense = np.zeros((60, 12))
+    for row, found in zip(dense, rows):
+        row[found] = scale[found] / len(found) ** 0.5
+    signs = np.where(good, 1.0, -1.0)
+
+    def loss(weights: np.ndarray) -> float:
+        return weights @ weights / 2 + np.maximum(0, 1 - signs * (dense @ weights)).sum()
+
+    plain, best = np.zeros(12), np.inf
+    for step in range(1, 40_000):
+        wrong = signs * (dense @ plain) < 1
+        plain = plain - (plain - (signs * wrong) @ dense) / (step + 100)
+        best = min(best, loss(plain))
+    ours = quality.fit_hinge(rows, good, scale, 1.0, 300)[:12] / scale[:12]
+    assert loss(ours) < best * 1.001
+
+
 def test_seeds_hit_every_overlap_of_four_fifths():
     for length in range(15, 21):
         for changed in combinations(range(length), length // 5):
