@@ -75,14 +75,14 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, cost:
     """
     weights, multipliers = np.zeros(BUCKETS), np.zeros(len(rows))
     signs = np.where(good, 1.0, -1.0)
-    values = [scale[row] / len(row) ** 0.5 for row in rows]
-    squares = np.array([value @ value for value in values])
+    squares = np.array([(scale[row] ** 2).sum() / len(row) for row in rows])
     shuffle = np.random.default_rng(0)
     for _ in range(rounds):
         for i in shuffle.permutation(np.flatnonzero(squares)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i]) - 1
+            values = scale[rows[i]] / len(rows[i]) ** 0.5
+            gradient = signs[i] * (weights[rows[i]] @ values) - 1
             multiplier = min(max(multipliers[i] - gradient / squares[i], 0.0), cost)
-            weights[rows[i]] += (multiplier - multipliers[i]) * signs[i] * values[i]
+            weights[rows[i]] += (multiplier - multipliers[i]) * signs[i] * values
             multipliers[i] = multiplier
     return weights * scale
 
@@ -145,10 +145,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, cost: float = 1.0, rounds: i
     shares = (counts[:, :BUCKETS] + PRIOR_TEXTS * texts / texts.sum()) / (texts + PRIOR_TEXTS)
     scale = np.log(shares[1] / shares[0]) * (counts[:, :BUCKETS].sum(axis=0) > 0)
     every = max(1, round(texts.sum() / MAX_FIT_ROWS))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).toPandas().sort_values("doc_id")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0
+    sample = labelled.where(chosen).select("doc_id", "good", "features").toArrow().combine_chunks()
     labelled.unpersist()
-    rows = [np.asarray(found) for found in sample["features"]]
-    return QualityModel(fit_hinge(rows, sample["good"].to_numpy() == 1, scale, cost, rounds))
+    # The texts' features stay together in one array, which takes little memory.
+    features_of_all = sample["features"].combine_chunks()
+    found = np.split(features_of_all.flatten().to_numpy(), features_of_all.offsets.to_numpy()[1:-1])
+    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
+    good = sample["good"].to_numpy()[order] == 1
+    return QualityModel(fit_hinge([found[i] for i in order], good, scale, cost, rounds))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:
