@@ -343,6 +343,7 @@ def revenue_concentration(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") == 1).alias("one_time_customers"),
             F.sum("spend").cast("decimal(22,2)").alias("revenue"),
         )
+        .orderBy("decile").limit(10)
     )
     # Ten rows at most, so windows over all of them are small.
     every = Window.partitionBy(F.lit(1))
