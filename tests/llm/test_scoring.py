@@ -72,18 +72,51 @@ def test_seeds_hit_every_overlap_of_four_fifths():
             )
 
 
-def test_short_passages_are_found_wherever_a_fifth_of_their_words_differs():
+def test_short_passages_are_found_wherever_a_fifth_of_their_words_differs(spark):
     around = [f"around{i}" for i in range(20)]
+    benchmark, rows, expected = [], [], {}
     for length in range(1, 16):
-        passage = [f"word{i}" for i in range(length)]
-        block = decontamination.Passages([(7, decontamination.compared_words(" ".join(passage)))])
+        passage = [f"word{length}x{i}" for i in range(length)]
+        benchmark.append((length, " ".join(passage)))
         allowed = length // 5 if length > 5 else 0
-        for changed in combinations(range(length), allowed):
-            text = [f"other{i}" if i in changed else word for i, word in enumerate(passage)]
-            found = block.contained(" ".join([*around, *text, *around]))
-            assert found == {7: pytest.approx(1 - allowed / length)}
-        one_more = [f"other{i}" if i <= allowed else word for i, word in enumerate(passage)]
-        assert block.contained(" ".join([*around, *one_more, *around])) == {}
+        for n_changed in (allowed, allowed + 1):
+            for changed in combinations(range(length), n_changed):
+                text = [f"other{i}" if i in changed else word for i, word in enumerate(passage)]
+                expected[len(rows)] = ([length], pytest.approx(1 - allowed / length)) if n_changed == allowed else ([], 0)
+                rows.append((len(rows), " ".join([*around, *text, *around]), "a", 1))
+    got = decontamination.contaminated_documents(
+        spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string")
+    ).collect()
+    assert {row.doc_id: (row.item_ids, row.overlap) for row in got} == expected
+
+
+def test_contaminated_documents_equal_those_of_all_alignments(spark):
+    rng = np.random.default_rng(9)
+    draw = lambda n: [f"w{i}" for i in rng.integers(0, 12, n)]
+    items = [draw(n) for n in (3, 5, 6, 8, 11, 14, 15, 19, 20, 21, 45)]
+    texts = [draw(n) for n in (0, 1, 6, 19, 300)]
+    for _ in range(150):
+        own = items[rng.integers(len(items))]
+        piece = own[int(rng.integers(0, len(own) // 2 + 1)) * int(rng.integers(0, 2)):]
+        piece = [word if rng.random() > 0.15 else "other" for word in piece]
+        texts.append([*draw(int(rng.integers(0, 9))), *piece, *draw(int(rng.integers(0, 9)))])
+
+    def overlap(text: list[str], item: list[str]) -> float:
+        stretch, best = min(len(item), 20), 0.0
+        for a in range(len(text) - stretch + 1):
+            for b in range(len(item) - stretch + 1):
+                best = max(best, sum(text[a + i] == item[b + i] for i in range(stretch)) / stretch)
+        return best if best >= (0.8 if len(item) > 5 else 1) else 0.0
+
+    got = decontamination.contaminated_documents(
+        spark.createDataFrame([(i, " ".join(text), "a", 1) for i, text in enumerate(texts)], SCHEMA),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        shares = [overlap(texts[row.doc_id], item) for item in items]
+        assert row.item_ids == [i for i, share in enumerate(shares) if share]
+        assert row.overlap == pytest.approx(max(shares))
 
 
 def test_passages_of_few_words_match_exactly(spark):
@@ -91,6 +124,9 @@ def test_passages_of_few_words_match_exactly(spark):
     benchmark = spark.createDataFrame([(4, "Too short!"), (5, "..."), (6, None)], "item_id long, text string")
     got = decontamination.contaminated_documents(docs, benchmark).collect()
     assert sorted((row.doc_id, row.item_ids) for row in got) == [(1, [4]), (2, []), (3, [])]
+    assert decontamination.drop_contaminated(docs, benchmark, min_words=3).count() == 3
+    assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 3
+    assert decontamination.contaminated_documents(docs.limit(0), benchmark).collect() == []
 
 
 def test_passages_are_found_with_some_words_changed(spark):
