@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 
 import numpy as np
 import pytest
@@ -25,6 +26,32 @@ def test_longest_rule_wins(spark):
     assert sorted(got)[1][1:3] == ("www.example.com", "/en/") and sorted(got)[8][1:3] == ("", "")
 
 
+@pytest.mark.parametrize("trie_rules", [500_000, 40])
+def test_verdicts_equal_those_of_checking_every_rule(spark, monkeypatch, trie_rules):
+    monkeypatch.setattr(urls, "TRIE_RULES", trie_rules)
+    rng = np.random.default_rng(3)
+    draw = lambda letters, low, high: "".join(rng.choice(list(letters), int(rng.integers(low, high))))
+    rules = [(str(rng.choice(["allow", "block"])), draw("ab.", 1, 5).strip(".") or "a", "/" + draw("xy/", 0, 5)) for _ in range(100)]
+    addresses = [(draw("ab.", 0, 7), "/" * int(rng.integers(0, 2)) + draw("xy/", 0, 7)) for _ in range(500)]
+    addresses = [(host, path if path.startswith("/") else "") for host, path in addresses]
+
+    def judged(host: str, path: str) -> tuple:
+        fitting = [(len(h + p), -len(h), -i) for i, (_, h, p) in enumerate(rules)
+                   if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        if not fitting:
+            return None, "other"
+        verdict, h, p = rules[-max(fitting)[2]]
+        return h + p, verdict
+
+    rows = [(i, f"http://{host}{path}?q") for i, (host, path) in enumerate(addresses)]
+    pages = spark.createDataFrame(rows + rows[:5], "page_id long, url string")
+    got = urls.judge_urls(pages, rules, "other").collect()
+    assert len(got) == 505 and sum(row.rule is not None for row in got) > 50
+    assert all((row.rule, row.verdict) == judged(*addresses[row.page_id]) for row in got)
+    assert urls.judge_urls(pages.limit(0), rules).collect() == []
+    assert {(row.rule, row.verdict) for row in urls.judge_urls(pages, []).collect()} == {(None, "allow")}
+
+
 # Made up for the test: two records in each version of the legacy format.
 ARC_1 = (
     b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain 70\n1 0 test\n"
@@ -63,6 +90,29 @@ def test_archives_survive_the_conversion(spark, tmp_path):
     assert got["dns:a"].record_type == "resource"
 
 
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    large = b"HTTP/1.0 200 OK\r\n\r\n" + b"y" * (17 << 20)
+    records = [("http://a/1", b"plain"), ("http://a/2", large), ("http://a/3", b"plain")]
+    (tmp_path / "one.arc").write_bytes(arc_file(ARC_1, "", records))
+    out = run_dir(spark, "warc-test")
+    archives.convert_to_warc(archives.read_arc(spark, str(tmp_path)), out)
+    members = []
+    for row in spark.read.format("binaryFile").load(out).collect():
+        rest = bytes(row.content)
+        while rest:
+            unpacker = zlib.decompressobj(31)
+            members.append(unpacker.decompress(rest))
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    whole = [member for member in members if member]
+    assert len(whole) == 3 and len(members) == 4
+    assert all(member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") for member in whole)
+    assert sorted(row.payload_bytes for row in archives.read_warc(spark, out).collect()) == [5, 5, 17 << 20]
+    empty = run_dir(spark, "warc-test")
+    archives.convert_to_warc(archives.read_arc(spark, str(tmp_path)).limit(0), empty)
+    assert archives.read_warc(spark, empty).collect() == []
+
+
 def test_a_cut_archive_is_an_error():
     with pytest.raises(ValueError, match="declares"):
         list(archives.parse_arc(arc_file(ARC_1, "", [("http://a", b"abc")])[:-1]))
