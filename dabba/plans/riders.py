@@ -107,20 +107,22 @@ def snapshot_end(orders: DataFrame) -> Column:
     return F.to_date(newest).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1))
 
 
-def _as_of(as_of: dt.datetime | Column) -> Column:
+def _as_of(as_of: dt.datetime | Column | None) -> Column:
+    if as_of is None:
+        return F.localtimestamp()
     if isinstance(as_of, Column):
         return as_of
     return wall_clock(as_of)
 
 
 def inactive_riders_literal(
-    deliveries: DataFrame, riders: DataFrame, as_of: dt.datetime | Column, days: int = 30
+    deliveries: DataFrame, riders: DataFrame, as_of: dt.datetime | Column | None = None, days: int = 30
 ) -> DataFrame:
     """The legacy inactivity rule, kept so its output can be compared.
 
     It takes the longest delivery duration in minutes, reads it as a number
     of days after 1900-01-01, and compares that date with ``as_of`` minus
-    ``days``; so nearly every rider qualifies.  ``inactive_riders`` answers
+    ``days``; so nearly every rider qualifies.  Without ``as_of``, it is now.  ``inactive_riders`` answers
     the question it meant to ask.
     """
     longest = (
@@ -142,13 +144,14 @@ def inactive_riders(
     orders: DataFrame,
     deliveries: DataFrame,
     riders: DataFrame,
-    as_of: dt.datetime | Column,
+    as_of: dt.datetime | Column | None = None,
     days: int = 30,
 ) -> DataFrame:
     """Riders with no completed delivery in the ``days`` before ``as_of``.
 
     A completion is a Delivered attempt at its order's time plus the
     delivery minutes; completions after ``as_of`` are ignored.
+    Without ``as_of``, it is the current time in the session's zone.
     """
     as_of_col = _as_of(as_of)
     completed_at = F.col("order_date") + F.make_dt_interval(mins=F.col("delivery_time"))

@@ -49,10 +49,7 @@ def test_report_plan_stays_on_the_jvm_and_distributed(spark, sf001, name):
     for node in plan_nodes(df):
         kind = node.getClass().getSimpleName()
         assert "EvalPython" not in kind, kind
-        assert kind != "CartesianProductExec"
-        if kind == "BroadcastNestedLoopJoinExec":
-            # The dashboard attaches its one-row top rider to its one-row total.
-            assert name == "kpi_dashboard"
+        assert kind not in ("CartesianProductExec", "BroadcastNestedLoopJoinExec")
         if kind == "WindowExec" and node.partitionSpec().isEmpty():
             order = node.orderSpec().toString()
             after_limit = "TakeOrderedAndProjectExec" in child_names(node)

@@ -124,6 +124,25 @@ def test_inactivity_does_not_depend_on_the_session_zone(spark, orders, deliverie
     assert got == [set(), {"Hari"}]
 
 
+def test_inactivity_counts_from_now_unless_told_otherwise(spark, crew):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    recent, old = (str(now - dt.timedelta(days=days))[:16] for days in (3, 40))
+    orders = table(spark, "food_orders", [order(1, 1, 10, recent, "Delivered", "1.00"), order(2, 1, 10, old, "Delivered", "1.00")])
+    known = sorted(crew.select("delivery_person_id", "name").collect())[:2]
+    deliveries = table(spark, "deliveries", [
+        {"delivery_id": i, "order_id": i, "delivery_person_id": rider.delivery_person_id, "delivery_status": "Delivered",
+         "delivery_time": 30} for i, rider in enumerate(known, start=1)
+    ])
+    silent = {row.delivery_person_id for row in riders.inactive_riders(orders, deliveries, crew).collect()}
+    assert known[0].delivery_person_id not in silent and known[1].delivery_person_id in silent
+    assert riders.inactive_riders_literal(deliveries, crew).count() == crew.count()
+
+
+def test_dashboard_joins_its_tables_once(orders, deliveries, crew):
+    plan = delivery.kpi_dashboard(orders, deliveries, crew)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_phones_match_whatever_their_white_space(spark):
     rows = table(spark, "customers", [
         {"customer_id": 1, "phone": "+99 1234567890"}, {"customer_id": 2, "phone": "+99\u00a01234567890"},
