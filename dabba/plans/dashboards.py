@@ -2,51 +2,75 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dabba.functions.expressions import CANCELLED, DELIVERED, area, city, is_status, sum_where, year_month
+from dabba.functions.expressions import CANCELLED, DELIVERED, area, city, is_status, year_month
 from dabba.session import run_dir
 from dabba.sources.tables import Tables
 
 MONEY_TOTAL = "decimal(22,2)"
 
+# The cube sorts each customer's orders in tasks of about this many, however long the table grows.
+ORDERS_PER_TASK = 200_000
+
 
 def sales_cube(customers: DataFrame, restaurants: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, cancellations, revenue and customers by month, city, cuisine and payment mode, with all subtotals.
 
     The flags all_months to all_payments tell a subtotal from a group whose
-    value is NULL.  A customer lives in one city, so the customers of all
-    cities are the sum of those of each: only the eight groupings with the
-    city count distinct customers, and the other eight add them up.
+    value is NULL.  For each choice of month, cuisine and payment mode, one of
+    a customer's orders with the same values is marked as the first.  A
+    customer lives in one city, so sums of these marks count the distinct
+    customers of every subtotal, and only the sums for the finest groups are
+    taken over the orders themselves.
     """
     dimensions = {"month": "all_months", "cuisine_type": "all_cuisines", "payment_mode": "all_payments"}
     facts = (
-        orders.select("customer_id", "restaurant_id", year_month("order_date").alias("month"), "payment_mode", "status", "total_amount")
+        orders.select(
+            "customer_id", "restaurant_id", year_month("order_date").alias("month"), "payment_mode",
+            is_status("status", CANCELLED).alias("cancelled"),
+            F.when(is_status("status", DELIVERED), F.col("total_amount")).alias("revenue"),
+        )
+        .join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left").drop("restaurant_id")
+        .repartition(1 + orders.count() // ORDERS_PER_TASK, "customer_id")
         .join(customers.select("customer_id", city("location").alias("city")), "customer_id", "left")
-        .join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
     )
-    groupings = [["city", *some] for n in range(len(dimensions) + 1) for some in combinations(dimensions, n)]
-    by_city = facts.groupingSets(groupings, "city", *dimensions).agg(
-        *[(F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()],
+    # Sorted by these columns, the rows with equal values in the first one, two or three follow each other.
+    firsts = {frozenset(): "first_order"}
+    for names in (["month", "cuisine_type", "payment_mode"], ["cuisine_type", "payment_mode"], ["payment_mode", "month"]):
+        sorted_rows = Window.partitionBy("customer_id", "city").orderBy(*names)
+        starts = F.lag("customer_id").over(sorted_rows).isNull()
+        marks = {"first_order": starts}
+        for n, name in enumerate(names, 1):
+            starts = starts | ~F.col(name).eqNullSafe(F.lag(name).over(sorted_rows))
+            firsts[frozenset(names[:n])] = "first_by_" + "_".join(names[:n])
+            marks[firsts[frozenset(names[:n])]] = starts
+        facts = facts.withColumns({name: mark & F.col("customer_id").isNotNull() for name, mark in marks.items()})
+    finest = facts.groupBy("city", *dimensions).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(is_status("status", CANCELLED)).alias("cancelled_orders"),
-        sum_where(is_status("status", DELIVERED), "total_amount").alias("delivered_revenue"),
-        F.count_distinct("customer_id").alias("active_customers"),
+        F.count_if("cancelled").alias("cancelled_orders"),
+        F.sum("revenue").alias("delivered_revenue"),
+        *[F.count_if(name).alias(name) for name in firsts.values()],
+    )
+    flags = {"month": "all_months", "city": "all_cities", "cuisine_type": "all_cuisines", "payment_mode": "all_payments"}
+    groupings = [list(some) for n in range(len(flags) + 1) for some in combinations(flags, n)]
+    sums = finest.groupingSets(groupings, *flags).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in flags.items()],
+        *[F.sum(name).alias(name) for name in ("orders", "cancelled_orders", "delivered_revenue", *firsts.values())],
     )
-    keys = ["month", "city", "cuisine_type", "payment_mode", "all_months", "all_cities", "all_cuisines", "all_payments"]
-    return by_city.withColumnRenamed("city", "own_city").select(
-        "*", F.inline(F.array(
-            F.struct(F.col("own_city").alias("city"), F.lit(False).alias("all_cities")),
-            F.struct(F.lit(None).cast("string").alias("city"), F.lit(True).alias("all_cities")),
-        ))
-    ).groupBy(*keys).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("cancelled_orders").alias("cancelled_orders"),
-        F.coalesce(F.sum("delivered_revenue"), F.lit(0)).cast(MONEY_TOTAL).alias("delivered_revenue"),
-        F.sum("active_customers").alias("active_customers"),
+    active = F.coalesce(*[
+        F.when(reduce(and_, [F.col(flag) != F.lit(name in some) for name, flag in dimensions.items()]), F.col(first))
+        for some, first in firsts.items()
+    ])
+    return sums.where("orders > 0").select(
+        *flags, *flags.values(), "orders", "cancelled_orders",
+        F.coalesce("delivered_revenue", F.lit(0)).cast(MONEY_TOTAL).alias("delivered_revenue"),
+        active.alias("active_customers"),
     )
 
 

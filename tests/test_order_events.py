@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import random
 import tempfile
+from collections import defaultdict
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ import pyarrow.parquet as pq
 from dabba.jobs import daily
 from dabba.plans import dashboards, delivery, lifecycle, revenue
 from dabba.plans.reference_sql import reference_sql
-from dabba.sources.schemas import CUSTOMERS, FOOD_ORDERS, ORDER_UPDATES
+from dabba.sources.schemas import CUSTOMERS, FOOD_ORDERS, ORDER_UPDATES, RESTAURANTS
 from dabba.sources.tables import Tables, table_path
 from dabba.streaming import jobs as streams
 from dabba.streaming.merge import merge_order_updates
@@ -151,3 +153,29 @@ def test_every_grouping_of_the_cube_holds_all_orders(spark, odd):
     assert len({row[:4] for row in sums}) == 16 and {row[4] for row in sums} == {orders}
     t = Tables(spark, odd)
     assert dashboards.sales_cube(t.customers, t.restaurants, t.food_orders.limit(0)).collect() == []
+
+
+def test_cube_counts_customers_without_repeating_the_orders(spark, monkeypatch):
+    monkeypatch.setattr(dashboards, "ORDERS_PER_TASK", 50)
+    # Made-up orders, some without a customer, a restaurant's cuisine or a payment mode.
+    orders = [
+        (n, None if n % 11 == 0 else n * n % 17, n * 7 % 5, START + dt.timedelta(days=n * 13 % 90), "Delivered", Decimal(n), [None, "Card", "Cash"][n * n % 3])
+        for n in range(400)
+    ]
+    customers = [(c, None, None, None, f"a, b, Town {c % 3}", None, None) for c in range(15)]
+    restaurants = [(r, None, [None, "Thai", "Pizza"][r % 3], None, None, None, None) for r in range(5)]
+    cube = dashboards.sales_cube(
+        spark.createDataFrame(customers, CUSTOMERS), spark.createDataFrame(restaurants, RESTAURANTS),
+        spark.createDataFrame(orders, FOOD_ORDERS),
+    )
+    ordering = defaultdict(set)
+    for _, customer, restaurant, date, _, _, payment in orders:
+        town = f"Town {customer % 3}" if customer is not None and customer < 15 else None
+        values = (f"{date:%Y-%m}", town, restaurants[restaurant][2], payment)
+        for flags in product([False, True], repeat=4):
+            key = *(None if flag else value for value, flag in zip(values, flags)), *flags
+            ordering[key] |= {customer} - {None}
+    assert {tuple(row[:8]): row.active_customers for row in cube.collect()} == {key: len(who) for key, who in ordering.items()}
+    # The plan's text starts with its last step: only sums are copied for the subtotals, never the orders.
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Expand") < plan.index("partial_count(1)")
