@@ -9,13 +9,19 @@ and the run fails if it fails again, leaving finished reports in place.
 Reports are independent, so a few run at a time from a thread pool: Spark
 schedules the concurrent jobs side by side, which keeps a cluster busy
 while small reports wait on their final stages.
+
+Most reports join or group the orders by order or by customer.  The run first
+stores the tables in buckets of these keys, so that they are shuffled once for
+all reports, and drops these copies at its end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,8 +104,39 @@ NIGHTLY_REPORTS: dict[str, Report] = {
 }
 
 
+# Reports that join or group the orders by customer; the others get them by order.
+BY_CUSTOMER = {
+    "top_customers", "customers_without_orders", "top_customers_per_city", "customer_revenue_share", "customer_aov",
+    "monthly_repeat_customers", "weekly_repeat_customers", "order_day_gaps", "order_streaks", "retained_customers",
+    "retention_rate", "customer_profile", "monthly_cohort_retention", "city_summary", "cancellations_by_area",
+    "revenue_anomalies", "revenue_concentration", "restaurant_recommendations",
+}
+
 CONCURRENT_REPORTS = 4
 
+ORDERS_PER_BUCKET = 200_000
+
+
+@contextmanager
+def _bucketed(spark: SparkSession, tables: Tables) -> Iterator[tuple[Tables, Tables]]:
+    """The tables with orders and deliveries stored by order, and with orders and customers stored by customer."""
+    database = f"nightly_{uuid.uuid4().hex[:12]}"
+    buckets = 1 + tables.food_orders.count() // ORDERS_PER_BUCKET
+
+    def stored(key: str, *names: str) -> Tables:
+        found = Tables(spark, tables.root)
+        for name in names:
+            copy = f"{database}.{name}_by_{key}"
+            tables.get(name).repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(copy, format="parquet")
+            setattr(found, name, spark.table(copy))
+        return found
+
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run_dir(spark, database)}'")
+    try:
+        yield stored("order_id", "food_orders", "deliveries"), stored("customer_id", "food_orders", "customers")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
 
 def _manifest(spark: SparkSession, run_root: str) -> DataFrame | None:
     try:
@@ -138,8 +175,14 @@ def nightly_reports(
     manifest = _manifest(spark, run_root)
     finished = set() if manifest is None else {r.report for r in manifest.select("report").collect()}
     pending = [(name, build) for name, build in reports.items() if name not in finished]
-    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
-        errors = list(pool.map(lambda item: _run_report(spark, *item, tables, as_of, run_root), pending))
+    errors = []
+    if pending:
+        with _bucketed(spark, tables) as (by_order, by_customer), ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+
+            def run(item: tuple[str, Report]) -> Exception | None:
+                return _run_report(spark, *item, by_customer if item[0] in BY_CUSTOMER else by_order, as_of, run_root)
+
+            errors = list(pool.map(run, pending))
     failed = [(name, err) for (name, _), err in zip(pending, errors) if err is not None]
     if failed:
         raise RuntimeError(f"nightly reports failed twice: {[name for name, _ in failed]}") from failed[0][1]

@@ -518,3 +518,35 @@ def test_nightly_retries_once_and_skips_finished_reports(spark, sf001):
     manifest = nightly.nightly_reports(spark, sf001, out, run_date, reports)
     assert calls["flaky"] == 2
     assert {r.report: r.row_count for r in manifest.collect()} == {"riders_copy": 100, "lost_revenue": 1}
+
+
+def test_nightly_reports_join_and_group_orders_without_shuffling_them(spark, sf001, monkeypatch):
+    monkeypatch.setattr(nightly, "ORDERS_PER_BUCKET", 5_000)
+    plans = {}
+
+    def planned(name, build):
+        def report(t, as_of):
+            found = build(t)
+            plans[name] = found._jdf.queryExecution().executedPlan().toString()
+            return found
+
+        return report
+
+    reports = {
+        "kpi_dashboard": planned("kpi_dashboard", lambda t: t.food_orders.join(t.deliveries, "order_id", "left")),
+        "customer_aov": planned("customer_aov", lambda t: t.customers.join(t.food_orders.groupBy("customer_id").count(), "customer_id")),
+    }
+    joined = Tables(spark, sf001)
+    rows = {
+        "kpi_dashboard": joined.food_orders.join(joined.deliveries, "order_id", "left").count(),
+        "customer_aov": joined.customers.join(joined.food_orders.select("customer_id").distinct(), "customer_id").count(),
+    }
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        done = nightly.nightly_reports(spark, sf001, scratch(), dt.date(2025, 1, 1), reports).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert {r.report: r.row_count for r in done} == rows
+    assert all("SortMergeJoin" in plan and "Exchange" not in plan for plan in plans.values())
+    assert not [d for d in spark.catalog.listDatabases() if d.name.startswith("nightly_")]
