@@ -108,6 +108,26 @@ def test_repeated_lines_equal_those_of_all_pairs(spark, rows):
         assert (texts[doc_id] or "") == "\n".join(kept)
 
 
+def test_long_lines_match_like_short_ones(spark):
+    """Made-up lines of 60 to 130 words, each with a copy that lost or changed up to a quarter of them."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i, size in enumerate(range(60, 131, 2)):
+        words = [f"w{n}" for n in rng.choice(3000, size, replace=False)]
+        edited = [f"x{i}" if n == 0 else word for n, word in enumerate(words[int(rng.integers(0, size // 4)):])]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, "\t".join(edited).upper())]
+    got = lines.find_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: list(row.removed_lines) for row in got} == repeated_line_numbers(rows)
+
+
+def test_words_of_compared_lines_are_split_once(spark):
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    texts = spark.createDataFrame([(1, "one two"), (2, "one two")], "line_id long, line string")
+    matching = lines._matching(pairs, texts)
+    assert matching._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+    assert [row.line_id for row in matching.collect()] == [1]
+
+
 def test_equal_windows_have_equal_keys_in_any_context():
     rng = np.random.default_rng(5)
     draw = lambda n: rng.integers(0, 5, n).astype(np.uint64) * np.uint64(7919)
